@@ -25,6 +25,8 @@ from quartier.session import output_dir
 from quartier.sources import feed
 from quartier.sources.sinks import read_json_lines, write_json_lines
 from quartier.sources.tables import Tables
+from quartier.streaming import incidents as incidents_stream
+from quartier.streaming import landing
 
 
 def _daily(t: Tables) -> DataFrame:
@@ -447,3 +449,36 @@ def incident_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, parsed = _parsed(spark, tables_dir)
     out = output_dir(spark, "incident_csv_ingest", tables_dir)
     return feed.store_ingest(parsed, out)
+
+
+# -- streaming ------------------------------------------------------------------------
+
+def stream_zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone and category counts kept up to date as incident rows stream in."""
+    t = Tables(spark, tables_dir)
+    out = output_dir(spark, "stream_zone_counts", tables_dir)
+    stream = incidents_stream.incident_stream(spark, t.path("crime_reports"))
+    return incidents_stream.stream_zone_counts(stream, t.zones(), out)
+
+
+def stream_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly counts per category kept up to date, late rows included."""
+    t = Tables(spark, tables_dir)
+    out = output_dir(spark, "stream_monthly_series", tables_dir)
+    stream = incidents_stream.incident_stream(spark, t.path("crime_reports"))
+    return incidents_stream.stream_monthly_counts(stream, out)
+
+
+def stream_category_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unlisted categories seen in streaming incident rows, alerted when first seen."""
+    t = Tables(spark, tables_dir)
+    out = output_dir(spark, "stream_category_alert", tables_dir)
+    stream = incidents_stream.incident_stream(spark, t.path("crime_reports"))
+    return incidents_stream.stream_category_alerts(stream, lbl.listed_categories(t.labels()), out)
+
+
+def landing_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuous ingest of landed extract lines, resuming after stops."""
+    t = Tables(spark, tables_dir)
+    out = output_dir(spark, "landing_stream_ingest", tables_dir)
+    return landing.landing_ingest(landing.feed_line_stream(spark, t.path("feed_lines")), out)
