@@ -137,3 +137,26 @@ def period_label(step: Column | str, period: str) -> Column:
     if period == "week":
         return _col(step)
     raise ValueError(f"period must be one of {PERIODS}, got {period!r}")
+
+
+# Reference SQL (DuckDB) of the calendar labels.
+PERIOD_END_LABELS_SQL = """
+SELECT DISTINCT event_date, strftime(event_date, '%Y-%m-%d') AS iso_label,
+       last_day(event_date) AS month_end,
+       CAST(event_date + to_days(CAST((7 - isodow(event_date)) % 7 AS INTEGER)) AS DATE) AS week_end,
+       CASE WHEN event_date = last_day(event_date) THEN event_date
+            ELSE CAST(date_trunc('month', event_date) - INTERVAL 1 DAY AS DATE) END AS month_cutoff
+FROM crime_reports WHERE event_date IS NOT NULL
+"""
+
+LOCALIZED_DATE_LABELS_SQL = """
+WITH d AS (SELECT DISTINCT event_date FROM crime_reports WHERE event_date IS NOT NULL)
+SELECT event_date, 'fr' AS lang,
+       strftime(event_date, '%d') || ' ' ||
+       ['janvier', 'février', 'mars', 'avril', 'mai', 'juin', 'juillet', 'août', 'septembre',
+        'octobre', 'novembre', 'décembre'][month(event_date)] || ' ' ||
+       strftime(event_date, '%Y') AS label
+FROM d
+UNION ALL
+SELECT event_date, 'en', strftime(event_date, '%B %d, %Y') FROM d
+"""

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from quartier.functions.dates import prior_end, prior_start, recent_start
 from quartier.functions.numbers import percent_change
 from quartier.operators.filters import latest_usable_date
-from quartier.operators.spatial import DEFAULT_TILE_SIZE
+from quartier.operators.spatial import DEFAULT_TILE_SIZE, ZONE_MEMBERSHIP_SQL
 from quartier.operators.zones import matched_rows
+from quartier.sqlref import USABLE_POINT, recent_start as recent_start_sql
 
 # Defaults of the change test: window length, minimum change in percent,
 # minimum base count.
@@ -132,3 +133,87 @@ def citywide_changes(incidents: DataFrame, months: int = MONTHS) -> DataFrame:
             .agg(F.count_if(F.col("event_date").between(start, end)).alias("recent_count"),
                  F.count_if(F.col("event_date").between(lo, hi)).alias("prior_count"))
             .withColumn("pct_change", percent_change("recent_count", "prior_count")))
+
+
+# Reference SQL (DuckDB) of the change windows and tests.
+CHANGE_WINDOW_BOUNDS_SQL = f"""
+WITH g AS (SELECT max(event_date) AS g FROM crime_reports WHERE {USABLE_POINT}),
+starts AS (SELECT CAST(m AS INTEGER) AS months, {recent_start_sql("g", "m")} AS recent_start,
+                  g AS recent_end
+           FROM g, (SELECT unnest(range(1, 13)) AS m))
+SELECT months, recent_start, recent_end,
+       CAST(recent_start - INTERVAL 1 YEAR AS DATE) AS prior_start,
+       CAST(recent_start - INTERVAL 1 YEAR + to_months(months) AS DATE) AS prior_end
+FROM starts
+"""
+
+_WINDOW_COUNTS = f"""WITH {ZONE_MEMBERSHIP_SQL},
+g AS (SELECT max(event_date) AS g FROM usable
+      WHERE category IS NOT NULL AND event_date IS NOT NULL),
+bounds AS (SELECT {recent_start_sql("g", 3)} AS recent_start, g AS recent_end,
+                  CAST({recent_start_sql("g", 3)} - INTERVAL 1 YEAR AS DATE) AS prior_start,
+                  CAST({recent_start_sql("g", 3)} - INTERVAL 1 YEAR + INTERVAL 3 MONTH AS DATE)
+                      AS prior_end
+           FROM g),
+counts AS (
+    SELECT zone_id, category,
+           count(*) FILTER (WHERE event_date BETWEEN recent_start AND recent_end) AS recent_count,
+           count(*) FILTER (WHERE event_date BETWEEN prior_start AND prior_end) AS prior_count,
+           any_value(recent_start) AS recent_start, any_value(recent_end) AS recent_end,
+           any_value(prior_start) AS prior_start, any_value(prior_end) AS prior_end
+    FROM matched, bounds
+    WHERE category IS NOT NULL AND event_date IS NOT NULL
+    GROUP BY zone_id, category
+)"""
+
+PERIOD_PAIR_COUNTS_SQL = f"""{_WINDOW_COUNTS}
+SELECT zone_id, category, recent_count, prior_count FROM counts
+WHERE recent_count >= 1 AND prior_count >= 1
+"""
+
+YOY_CHANGES_SQL = f"""{_WINDOW_COUNTS}
+SELECT zone_id, category, recent_count, prior_count,
+       (CAST(recent_count AS DOUBLE) / prior_count - 1) * 100 AS pct_change,
+       recent_start, recent_end, prior_start, prior_end
+FROM counts
+WHERE recent_count >= 1 AND prior_count >= 10
+  AND abs(recent_count - prior_count) * 100 >= 20 * prior_count
+"""
+
+YOY_CHANGES_RECENT_BASE_SQL = f"""{_WINDOW_COUNTS}
+SELECT zone_id, category, recent_count, prior_count,
+       (CAST(prior_count AS DOUBLE) / recent_count - 1) * 100 AS pct_change
+FROM counts
+WHERE prior_count >= 1 AND recent_count >= 10
+  AND abs(prior_count - recent_count) * 100 >= 20 * recent_count
+"""
+
+YOY_CHANGE_MAP_SQL = f"""{_WINDOW_COUNTS},
+flagged AS (SELECT zone_id, category,
+                   (CAST(recent_count AS DOUBLE) / prior_count - 1) * 100 AS pct_change
+            FROM counts
+            WHERE recent_count >= 1 AND prior_count >= 10
+              AND abs(recent_count - prior_count) * 100 >= 20 * prior_count)
+SELECT z.zone_id, z.rings, k.category, coalesce(f.pct_change, 0.0) AS pct_change
+FROM hex_zones z
+JOIN (SELECT DISTINCT zone_id FROM flagged) fz ON fz.zone_id = z.zone_id
+CROSS JOIN (SELECT DISTINCT category FROM flagged) k
+LEFT JOIN flagged f ON f.zone_id = z.zone_id AND f.category = k.category
+"""
+
+CITYWIDE_YOY_CHANGES_SQL = f"""
+WITH rows AS (SELECT * FROM crime_reports WHERE category IS NOT NULL AND event_date IS NOT NULL),
+g AS (SELECT max(event_date) AS g FROM rows),
+bounds AS (SELECT {recent_start_sql("g", 3)} AS rs, g AS re,
+                  CAST({recent_start_sql("g", 3)} - INTERVAL 1 YEAR AS DATE) AS ps,
+                  CAST({recent_start_sql("g", 3)} - INTERVAL 1 YEAR + INTERVAL 3 MONTH AS DATE) AS pe
+           FROM g),
+counts AS (SELECT category,
+                  count(*) FILTER (WHERE event_date BETWEEN rs AND re) AS recent_count,
+                  count(*) FILTER (WHERE event_date BETWEEN ps AND pe) AS prior_count
+           FROM rows, bounds GROUP BY category)
+SELECT category, recent_count, prior_count,
+       CASE WHEN prior_count = 0 THEN NULL
+            ELSE (CAST(recent_count AS DOUBLE) / prior_count - 1) * 100 END AS pct_change
+FROM counts
+"""

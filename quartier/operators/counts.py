@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quartier.functions.dates import month_cutoff, periods_spanned
 from quartier.functions.geometry import usable_point
 from quartier.functions.numbers import ratio, round_half_even
+from quartier.sqlref import USABLE_POINT, month_cutoff as month_cutoff_sql, tenths, week_end
 
 
 def daily_counts(incidents: DataFrame) -> DataFrame:
@@ -118,3 +119,65 @@ def period_average(daily: DataFrame, period: str) -> DataFrame:
     return (category_counts(daily)
             .select("category", "incidents", periods.alias("periods"))
             .withColumn("average", round_half_even(ratio("incidents", "periods"), 1)))
+
+
+# Reference SQL (DuckDB) of the whole-table aggregates.
+CATEGORY_COUNTS_SQL = """
+SELECT category, count(*) AS incidents FROM crime_reports
+WHERE category IS NOT NULL GROUP BY category
+"""
+
+DISTINCT_CATEGORIES_SQL = """
+SELECT category, min(row_id) AS first_row_id,
+       CAST(row_number() OVER (ORDER BY min(row_id)) - 1 AS INTEGER) AS position
+FROM crime_reports WHERE category IS NOT NULL GROUP BY category
+"""
+
+CATEGORY_DRIFT_SQL = """
+WITH found AS (SELECT category, count(*) AS incidents, min(row_id) AS first_row_id
+               FROM crime_reports WHERE category IS NOT NULL GROUP BY category),
+     listed AS (SELECT DISTINCT key AS category FROM display_labels WHERE kind = 'category')
+SELECT category, 'unlisted' AS status, incidents, first_row_id FROM found
+WHERE category NOT IN (SELECT category FROM listed)
+UNION ALL
+SELECT category, 'absent', 0, NULL FROM listed
+WHERE category NOT IN (SELECT category FROM found)
+"""
+
+LATEST_DATE_SQL = f"""
+SELECT max(event_date) AS latest_date, {month_cutoff_sql("max(event_date)")} AS month_cutoff,
+       max(event_date) FILTER (WHERE {USABLE_POINT}) AS latest_usable_date,
+       min(event_date) AS earliest_date
+FROM crime_reports
+"""
+
+DAILY_AVERAGE_SQL = f"""
+WITH days AS (SELECT count(DISTINCT event_date) AS days FROM crime_reports)
+SELECT category, count(*) AS incidents, (SELECT days FROM days) AS days,
+       {tenths("count(*)", "(SELECT days FROM days)")} AS daily_average
+FROM crime_reports WHERE category IS NOT NULL GROUP BY category
+"""
+
+MONTHLY_AVERAGE_SQL = f"""
+WITH span AS (SELECT datediff('month', date_trunc('month', min(event_date)),
+                              date_trunc('month', max(event_date))) + 1 AS months
+              FROM crime_reports)
+SELECT category, count(*) AS incidents, (SELECT months FROM span) AS months,
+       {tenths("count(*)", "(SELECT months FROM span)")} AS monthly_average
+FROM crime_reports WHERE category IS NOT NULL GROUP BY category
+"""
+
+WEEKLY_AVERAGE_SQL = f"""
+WITH span AS (SELECT datediff('day', {week_end("min(event_date)")},
+                              {week_end("max(event_date)")}) // 7 + 1 AS weeks
+              FROM crime_reports)
+SELECT category, count(*) AS incidents, (SELECT weeks FROM span) AS weeks,
+       {tenths("count(*)", "(SELECT weeks FROM span)")} AS weekly_average
+FROM crime_reports WHERE category IS NOT NULL GROUP BY category
+"""
+
+DAILY_CATEGORY_SHIFT_COUNTS_SQL = """
+SELECT event_date, category, shift, count(*) AS incidents FROM crime_reports
+WHERE event_date IS NOT NULL AND category IS NOT NULL
+GROUP BY event_date, category, shift
+"""

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from quartier.functions.dates import month_cutoff, prior_end, prior_start, recent_start
 from quartier.functions.geometry import MAX_LON, MIN_LAT, usable_point
 from quartier.operators.sizing import broadcast_if_small
+from quartier.sqlref import USABLE_POINT, month_cutoff as month_cutoff_sql
+from quartier.sqlref import recent_start as recent_start_sql
 
 
 def valid_coordinates(df: DataFrame, min_lat: float = MIN_LAT,
@@ -89,3 +91,45 @@ def known_category_rows(df: DataFrame, categories: DataFrame, shifts: DataFrame)
             .join(shf, "shift", "left")
             .select("row_id", "category", F.col("category_position").cast("int"),
                     "shift", F.col("shift_position").cast("int")))
+
+
+# Reference SQL (DuckDB) of the row filters.
+_INCIDENT_COLUMNS = "row_id, category, event_date, shift, district, lon, lat"
+
+VALID_COORDINATES_SQL = f"""
+SELECT {_INCIDENT_COLUMNS} FROM crime_reports WHERE {USABLE_POINT}
+"""
+
+COMPLETE_MONTHS_SQL = f"""
+SELECT {_INCIDENT_COLUMNS} FROM crime_reports
+WHERE event_date <= (SELECT {month_cutoff_sql("max(event_date)")} FROM crime_reports)
+"""
+
+TRAILING_WINDOW_SQL = f"""
+WITH g AS (SELECT max(event_date) AS g FROM crime_reports WHERE {USABLE_POINT}),
+bounds AS (SELECT {recent_start_sql("g", 3)} AS recent_start, g AS recent_end FROM g)
+SELECT {_INCIDENT_COLUMNS}, recent_start, recent_end
+FROM crime_reports, bounds
+WHERE {USABLE_POINT} AND event_date >= recent_start
+"""
+
+PRIOR_YEAR_WINDOW_SQL = f"""
+WITH g AS (SELECT max(event_date) AS g FROM crime_reports WHERE {USABLE_POINT}),
+starts AS (SELECT CAST({recent_start_sql("g", 3)} - INTERVAL 1 YEAR AS DATE) AS prior_start
+           FROM g),
+bounds AS (SELECT prior_start, CAST(prior_start + INTERVAL 3 MONTH AS DATE) AS prior_end
+           FROM starts)
+SELECT {_INCIDENT_COLUMNS}, prior_start, prior_end
+FROM crime_reports, bounds
+WHERE {USABLE_POINT} AND event_date BETWEEN prior_start AND prior_end
+"""
+
+KNOWN_CATEGORY_ROWS_SQL = """
+WITH cats AS (SELECT key, coalesce(min(position) FILTER (WHERE lang = 'fr'), min(position)) AS p
+              FROM display_labels WHERE kind = 'category' GROUP BY key),
+     shifts AS (SELECT key, coalesce(min(position) FILTER (WHERE lang = 'fr'), min(position)) AS p
+                FROM display_labels WHERE kind = 'shift' GROUP BY key)
+SELECT r.row_id, r.category, CAST(c.p AS INTEGER) AS category_position, r.shift,
+       CAST(s.p AS INTEGER) AS shift_position
+FROM crime_reports r JOIN cats c ON r.category = c.key LEFT JOIN shifts s ON r.shift = s.key
+"""

@@ -68,3 +68,21 @@ def text_slugs(texts: DataFrame, column: str = "text") -> DataFrame:
     """``text, slug`` for the distinct non-null texts of ``column``."""
     return (texts.select(F.col(column).alias("text")).filter(F.col("text").isNotNull())
             .distinct().select("text", slug("text").alias("slug")))
+
+
+# Reference SQL (DuckDB) of the label lookups.
+CATEGORY_LABEL_LOOKUP_SQL = """
+WITH cats AS (SELECT DISTINCT category FROM crime_reports WHERE category IS NOT NULL),
+     langs AS (SELECT DISTINCT lang FROM display_labels),
+     names AS (SELECT DISTINCT lang, key, label FROM display_labels WHERE kind = 'category')
+SELECT l.lang, c.category, coalesce(n.label, c.category) AS label, n.label IS NOT NULL AS listed
+FROM langs l CROSS JOIN cats c LEFT JOIN names n ON n.lang = l.lang AND n.key = c.category
+"""
+
+CATEGORY_SLUGS_SQL = """
+WITH texts AS (SELECT category AS text FROM crime_reports WHERE category IS NOT NULL
+               UNION SELECT label FROM display_labels)
+SELECT text, replace(replace(replace(replace(replace(lower(text), '/', ''), '  ', ' '),
+                                     ' ', '_'), 'à', 'a'), 'é', 'e') AS slug
+FROM texts
+"""

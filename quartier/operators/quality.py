@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quartier.functions.geometry import MAX_LON, MIN_LAT, usable_point
 from quartier.functions.numbers import zero_fill
-from quartier.operators.spatial import DEFAULT_TILE_SIZE, locate_points
+from quartier.operators.spatial import DEFAULT_TILE_SIZE, ZONE_MEMBERSHIP_SQL, locate_points
 
 # Reasons a point stays off the map, in the order they are tested.
 REJECT_REASONS = ["null", "nan", "out_of_area", "usable"]
@@ -61,3 +61,35 @@ def multi_zone_points(incidents: DataFrame, zones: DataFrame,
     located = locate_points(incidents.filter(usable_point()), zones, tile_size)
     return (located.filter(F.size("zone_ids") >= 2)
             .select("row_id", F.size("zone_ids").cast("int").alias("zone_count"), "zone_ids"))
+
+
+# Reference SQL (DuckDB) of the data checks.
+COORDINATE_REJECTS_SQL = """
+WITH reasons AS (
+    SELECT CASE WHEN lon IS NULL OR lat IS NULL THEN 'null'
+                WHEN isnan(lon) OR isnan(lat) THEN 'nan'
+                WHEN lat <= 45 OR lon >= -70 THEN 'out_of_area'
+                ELSE 'usable' END AS reason
+    FROM crime_reports)
+SELECT r.reason, count(x.reason) AS incidents
+FROM (SELECT unnest(['null', 'nan', 'out_of_area', 'usable']) AS reason) r
+LEFT JOIN reasons x ON x.reason = r.reason
+GROUP BY r.reason
+"""
+
+REPEATED_INCIDENT_ROWS_SQL = """
+SELECT min(row_id) AS first_row_id, count(*) AS copies, category, event_date
+FROM crime_reports
+GROUP BY category, event_date, shift, district, lon, lat
+HAVING count(*) >= 2
+"""
+
+POINTS_OUTSIDE_ZONES_SQL = f"""WITH {ZONE_MEMBERSHIP_SQL}
+SELECT row_id, category, event_date, lon, lat FROM usable
+WHERE row_id NOT IN (SELECT row_id FROM membership)
+"""
+
+MULTI_ZONE_POINTS_SQL = f"""WITH {ZONE_MEMBERSHIP_SQL}
+SELECT row_id, CAST(count(*) AS INTEGER) AS zone_count, list_sort(list(zone_id)) AS zone_ids
+FROM membership GROUP BY row_id HAVING count(*) >= 2
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quartier.functions.dates import month_cutoff, period_end, period_label, period_steps
 from quartier.functions.numbers import zero_fill
+from quartier.sqlref import month_cutoff as month_cutoff_sql, week_end
 
 
 def time_series(daily: DataFrame, period: str) -> DataFrame:
@@ -45,3 +46,34 @@ def time_series(daily: DataFrame, period: str) -> DataFrame:
             .select("category", period_label("step", period).alias("period_end")))
     return (grid.join(counts, ["category", "period_end"], "left")
             .select("category", "period_end", zero_fill("n").alias("incidents")))
+
+
+# Reference SQL (DuckDB) of the series.
+MONTHLY_SERIES_SQL = f"""
+WITH cutoff AS (SELECT {month_cutoff_sql("max(event_date)")} AS c FROM crime_reports),
+kept AS (SELECT * FROM crime_reports WHERE category IS NOT NULL AND event_date IS NOT NULL
+         AND event_date <= (SELECT c FROM cutoff)),
+months AS (SELECT last_day(CAST(m AS DATE)) AS month_end
+           FROM (SELECT unnest(generate_series(
+                     CAST(date_trunc('month', (SELECT min(event_date) FROM kept)) AS TIMESTAMP),
+                     CAST(date_trunc('month', (SELECT c FROM cutoff)) AS TIMESTAMP),
+                     INTERVAL 1 MONTH)) AS m)),
+counts AS (SELECT category, last_day(event_date) AS month_end, count(*) AS n FROM kept GROUP BY ALL)
+SELECT c.category, m.month_end, coalesce(n.n, 0) AS incidents
+FROM (SELECT DISTINCT category FROM kept) c CROSS JOIN months m
+LEFT JOIN counts n ON n.category = c.category AND n.month_end = m.month_end
+"""
+
+WEEKLY_SERIES_SQL = f"""
+WITH kept AS (SELECT * FROM crime_reports WHERE category IS NOT NULL AND event_date IS NOT NULL),
+weeks AS (SELECT CAST(w AS DATE) AS week_end
+          FROM (SELECT unnest(generate_series(
+                    CAST({week_end("(SELECT min(event_date) FROM kept)")} AS TIMESTAMP),
+                    CAST({week_end("(SELECT max(event_date) FROM kept)")} AS TIMESTAMP),
+                    INTERVAL 7 DAY)) AS w)),
+counts AS (SELECT category, {week_end("event_date")} AS week_end, count(shift) AS n
+           FROM kept GROUP BY ALL)
+SELECT c.category, w.week_end, coalesce(n.n, 0) AS incidents
+FROM (SELECT DISTINCT category FROM kept) c CROSS JOIN weeks w
+LEFT JOIN counts n ON n.category = c.category AND n.week_end = w.week_end
+"""

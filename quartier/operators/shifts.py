@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartier.functions.numbers import percent, zero_fill
+from quartier.sqlref import tenths
 
 # Listed time-of-day shifts, in display order (day, evening, night).
 SHIFTS = ["jour", "soir", "nuit"]
@@ -37,3 +38,25 @@ def shift_share(daily: DataFrame, shifts: list[str] = SHIFTS) -> DataFrame:
     cells = shift_counts(daily, shifts)
     total = F.sum("incidents").over(Window.partitionBy("category"))
     return cells.withColumn("share", percent("incidents", total))
+
+
+# Reference SQL (DuckDB) of the shift breakdowns.
+SHIFT_CROSSTAB_SQL = """
+SELECT category, count(*) FILTER (WHERE shift = 'jour') AS jour,
+       count(*) FILTER (WHERE shift = 'soir') AS soir,
+       count(*) FILTER (WHERE shift = 'nuit') AS nuit
+FROM crime_reports
+WHERE category IS NOT NULL AND shift IN ('jour', 'soir', 'nuit')
+GROUP BY category
+"""
+
+SHIFT_SHARE_SQL = f"""
+WITH counted AS (SELECT category, shift, count(*) AS n FROM crime_reports
+                 WHERE category IS NOT NULL AND shift IN ('jour', 'soir', 'nuit') GROUP BY ALL),
+totals AS (SELECT category, sum(n) AS total FROM counted GROUP BY category),
+grid AS (SELECT t.*, s.shift FROM totals t
+         CROSS JOIN (SELECT unnest(['jour', 'soir', 'nuit']) AS shift) s)
+SELECT g.category, g.shift, coalesce(c.n, 0) AS incidents,
+       {tenths("100 * coalesce(c.n, 0)", "g.total")} AS share
+FROM grid g LEFT JOIN counted c USING (category, shift)
+"""

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from quartier.functions.geometry import (on_boundary, outer_bounds, ring_edges,
                                          strictly_inside)
 from quartier.operators.sizing import has_at_most
+from quartier.sqlref import USABLE_POINT
 
 # Side of a square tile in coordinate units (degrees); about one zone wide
 # for city-sized hexagons.
@@ -115,3 +116,41 @@ def explode_zones(located: DataFrame) -> DataFrame:
 
 __all__ = ["DEFAULT_TILE_SIZE", "zone_index", "locate_points", "point_in_zone_join", "explode_zones",
            "on_boundary", "strictly_inside"]
+
+
+# Reference SQL (DuckDB): common table expressions ending in ``matched``,
+# the usable incident rows paired with every zone strictly containing them,
+# by brute-force ray casting over every edge of every zone whose bounding
+# box holds the point (no tiles).
+ZONE_MEMBERSHIP_SQL = f"""
+usable AS (SELECT * FROM crime_reports WHERE {USABLE_POINT}),
+zone_rings AS (SELECT zone_id, unnest(rings) AS ring FROM hex_zones),
+zone_edges AS (
+    SELECT zone_id, ring[i][1] AS x1, ring[i][2] AS y1, ring[i + 1][1] AS x2, ring[i + 1][2] AS y2
+    FROM (SELECT zone_id, ring, unnest(range(1, len(ring))) AS i FROM zone_rings)
+),
+zone_boxes AS (
+    SELECT zone_id,
+           list_min([p[1] FOR p IN rings[1]]) AS min_x, list_max([p[1] FOR p IN rings[1]]) AS max_x,
+           list_min([p[2] FOR p IN rings[1]]) AS min_y, list_max([p[2] FOR p IN rings[1]]) AS max_y
+    FROM hex_zones
+),
+membership AS (
+    SELECT u.row_id, b.zone_id
+    FROM usable u
+    JOIN zone_boxes b ON u.lon > b.min_x AND u.lon < b.max_x AND u.lat > b.min_y AND u.lat < b.max_y
+    JOIN zone_edges e ON e.zone_id = b.zone_id
+    GROUP BY u.row_id, b.zone_id
+    HAVING NOT bool_or((e.x2 - e.x1) * (u.lat - e.y1) - (u.lon - e.x1) * (e.y2 - e.y1) = 0
+                       AND u.lon BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
+                       AND u.lat BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2))
+       AND sum(CASE WHEN (e.y1 > u.lat) <> (e.y2 > u.lat)
+                     AND ((e.x2 - e.x1) * (u.lat - e.y1) - (u.lon - e.x1) * (e.y2 - e.y1))
+                         * sign(e.y2 - e.y1) > 0 THEN 1 ELSE 0 END) % 2 = 1
+),
+matched AS (SELECT u.*, m.zone_id FROM usable u JOIN membership m USING (row_id))
+"""
+
+POINT_IN_ZONE_JOIN_SQL = f"""WITH {ZONE_MEMBERSHIP_SQL}
+SELECT row_id, zone_id, event_date, category, shift FROM matched
+"""

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from quartier.functions.geometry import usable_point
 from quartier.functions.numbers import percent, ratio, round_half_even, zero_fill
-from quartier.operators.spatial import DEFAULT_TILE_SIZE, explode_zones, locate_points
+from quartier.operators.spatial import (DEFAULT_TILE_SIZE, ZONE_MEMBERSHIP_SQL, explode_zones,
+                                        locate_points)
+from quartier.sqlref import month_cutoff, recent_start, tenths
 
 # Listed time-of-day shifts, in display order (day, evening, night).
 SHIFTS = ["jour", "soir", "nuit"]
@@ -147,3 +149,79 @@ def legend_quantiles(counts: DataFrame, categories: DataFrame,
     return (values.select(F.posexplode("v").alias("i", "value"))
             .select(F.element_at(qs, F.col("i") + 1).alias("quantile"),
                     F.col("value").cast("bigint").alias("value")))
+
+
+# Reference SQL (DuckDB) of the zone aggregates.
+_CELLS = f"""WITH {ZONE_MEMBERSHIP_SQL},
+cells AS (SELECT zone_id, category, count(*) AS incidents
+          FROM matched WHERE category IS NOT NULL GROUP BY zone_id, category)"""
+
+ZONE_CATEGORY_COUNTS_SQL = f"""{_CELLS}
+SELECT zone_id, category, incidents FROM cells
+"""
+
+EMPTY_ZONES_SQL = f"""{_CELLS}
+SELECT zone_id, rings FROM hex_zones WHERE zone_id NOT IN (SELECT zone_id FROM cells)
+"""
+
+ZONE_HEATMAP_SQL = f"""{_CELLS}
+SELECT z.zone_id, z.rings, c.category, coalesce(n.incidents, 0) AS incidents
+FROM hex_zones z CROSS JOIN (SELECT DISTINCT category FROM cells) c
+LEFT JOIN cells n ON n.zone_id = z.zone_id AND n.category = c.category
+"""
+
+ZONE_MEANS_SQL = f"""{_CELLS}
+SELECT category, {tenths("sum(incidents)", "(SELECT count(*) FROM hex_zones)")} AS mean_per_zone
+FROM cells GROUP BY category
+"""
+
+LEGEND_RANGE_SQL = f"""{_CELLS}
+SELECT max(incidents) AS max_count, min(incidents) FILTER (WHERE incidents >= 1) AS min_count
+FROM cells
+"""
+
+TOP_ZONES_PER_CATEGORY_SQL = f"""{_CELLS},
+ranked AS (
+    SELECT category, zone_id, incidents,
+           row_number() OVER (PARTITION BY category ORDER BY incidents DESC, zone_id) AS rank
+    FROM cells
+    WHERE category IN (SELECT key FROM display_labels WHERE kind = 'category')
+)
+SELECT category, CAST(rank AS INTEGER) AS rank, zone_id, incidents FROM ranked WHERE rank <= 10
+"""
+
+ZONE_YEAR_COUNTS_SQL = f"""WITH {ZONE_MEMBERSHIP_SQL}
+SELECT zone_id, category, CAST(year(event_date) AS INTEGER) AS year, count(*) AS incidents
+FROM matched WHERE category IS NOT NULL AND event_date IS NOT NULL
+GROUP BY ALL
+"""
+
+ZONE_MONTHLY_SERIES_SQL = f"""WITH {ZONE_MEMBERSHIP_SQL},
+cutoff AS (SELECT {month_cutoff("max(event_date)")} AS c FROM crime_reports)
+SELECT zone_id, category, last_day(event_date) AS month_end, count(*) AS incidents
+FROM matched
+WHERE category IN (SELECT key FROM display_labels WHERE kind = 'category')
+  AND event_date <= (SELECT c FROM cutoff)
+GROUP BY ALL
+"""
+
+ZONE_SHIFT_SHARE_SQL = f"""WITH {ZONE_MEMBERSHIP_SQL},
+counted AS (SELECT zone_id, category, shift, count(*) AS n FROM matched
+            WHERE category IS NOT NULL AND shift IN ('jour', 'soir', 'nuit') GROUP BY ALL),
+pairs AS (SELECT zone_id, category, sum(n) AS total FROM counted GROUP BY ALL),
+grid AS (SELECT p.*, s.shift FROM pairs p
+         CROSS JOIN (SELECT unnest(['jour', 'soir', 'nuit']) AS shift) s)
+SELECT g.zone_id, g.category, g.shift, coalesce(c.n, 0) AS incidents,
+       {tenths("100 * coalesce(c.n, 0)", "g.total")} AS share
+FROM grid g LEFT JOIN counted c USING (zone_id, category, shift)
+"""
+
+RECENT_ZONE_HEATMAP_SQL = f"""WITH {ZONE_MEMBERSHIP_SQL},
+g AS (SELECT max(event_date) AS g FROM usable),
+kept AS (SELECT * FROM matched, g
+         WHERE category IS NOT NULL AND event_date BETWEEN {recent_start("g", 3)} AND g),
+cells AS (SELECT zone_id, category, count(*) AS n FROM kept GROUP BY ALL)
+SELECT z.zone_id, c.category, coalesce(n.n, 0) AS incidents
+FROM hex_zones z CROSS JOIN (SELECT DISTINCT category FROM kept) c
+LEFT JOIN cells n ON n.zone_id = z.zone_id AND n.category = c.category
+"""
