@@ -87,9 +87,21 @@ def crossings(edges: Column | str, x: Column | str, y: Column | str) -> Column:
         & (_cross(e, x, y) * F.signum(e["y2"] - e["y1"]) > 0))))
 
 
+def odd_crossings(edges: Column | str, x: Column | str, y: Column | str) -> Column:
+    """True when the ray from the point towards +x crosses an odd number of edges.
+
+    Folds the crossing test over the edges with XOR, so no intermediate
+    array is built.
+    """
+    edges, x, y = _col(edges), _col(x), _col(y)
+    return F.aggregate(edges, F.lit(False), lambda acc, e: acc != (
+        ((e["y1"] > y) != (e["y2"] > y))
+        & (_cross(e, x, y) * F.signum(e["y2"] - e["y1"]) > 0)))
+
+
 def strictly_inside(edges: Column | str, x: Column | str, y: Column | str) -> Column:
     """Even-odd containment: inside the outer ring, outside every hole, on no edge."""
-    return (~on_boundary(edges, x, y)) & (crossings(edges, x, y) % 2 == 1)
+    return odd_crossings(edges, x, y) & ~on_boundary(edges, x, y)
 
 
 def valid_rings(rings: Column | str = "rings") -> Column:

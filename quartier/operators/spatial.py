@@ -39,30 +39,61 @@ def _tile(v, tile_size: float):
     return F.floor(v / F.lit(tile_size))
 
 
+def _zone_shapes(zones: DataFrame) -> DataFrame:
+    # zone_id, outer bounding box and all edges of zones with a usable outer ring.
+    return (zones
+            .select("zone_id", outer_bounds("rings").alias("b"), ring_edges("rings").alias("edges"))
+            .select("zone_id", "b.*", "edges")
+            .filter(F.col("min_x").isNotNull() & F.col("max_y").isNotNull()
+                    & ~F.isnan("min_x") & ~F.isnan("max_x")
+                    & ~F.isnan("min_y") & ~F.isnan("max_y")))
+
+
+def zone_tiles(zones: DataFrame, tile_size: float = DEFAULT_TILE_SIZE) -> DataFrame:
+    """One row per tile and zone whose bounding box touches it.
+
+    Columns ``tx, ty, zone_id, min_x, min_y, max_x, max_y, edges``.
+    """
+    if tile_size <= 0:
+        raise ValueError("tile_size must be positive")
+    return (_zone_shapes(zones)
+            .withColumn("tx", F.explode(F.sequence(_tile(F.col("min_x"), tile_size),
+                                                   _tile(F.col("max_x"), tile_size))))
+            .withColumn("ty", F.explode(F.sequence(_tile(F.col("min_y"), tile_size),
+                                                   _tile(F.col("max_y"), tile_size)))))
+
+
 def zone_index(zones: DataFrame, tile_size: float = DEFAULT_TILE_SIZE) -> DataFrame:
     """One row per tile: ``tx, ty, candidates`` (zones whose box touches it).
 
     Each candidate is ``struct<zone_id, min_x, min_y, max_x, max_y, edges>``.
-    Zones without a usable outer ring are left out.
     """
-    if tile_size <= 0:
-        raise ValueError("tile_size must be positive")
-    z = (zones
-         .select("zone_id", outer_bounds("rings").alias("b"), ring_edges("rings").alias("edges"))
-         .select("zone_id", "b.*", "edges")
-         .filter(F.col("min_x").isNotNull() & F.col("max_y").isNotNull()
-                 & ~F.isnan("min_x") & ~F.isnan("max_x")
-                 & ~F.isnan("min_y") & ~F.isnan("max_y")))
-    tiles = (z
-             .withColumn("tx", F.explode(F.sequence(_tile(F.col("min_x"), tile_size),
-                                                    _tile(F.col("max_x"), tile_size))))
-             .withColumn("ty", F.explode(F.sequence(_tile(F.col("min_y"), tile_size),
-                                                    _tile(F.col("max_y"), tile_size)))))
-    return (tiles.groupBy("tx", "ty")
+    return (zone_tiles(zones, tile_size).groupBy("tx", "ty")
             .agg(F.collect_list(F.struct("zone_id", "min_x", "min_y", "max_x", "max_y", "edges"))
                  .alias("candidates")))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the available cores when the input has fewer partitions.
+
+    A large table arrives in many more file splits than there are cores and
+    is left as it is; a table stored as a few big row groups is redistributed
+    round-robin so the per-point geometry runs on every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def _keyed(points: DataFrame, tile_size: float, lon: str, lat: str) -> DataFrame:
+    x, y = F.col(lon), F.col(lat)
+    valid = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
+    return (points
+            .withColumn("_tx", F.when(valid, _tile(x, tile_size)))
+            .withColumn("_ty", F.when(valid, _tile(y, tile_size))))
+
+
 def locate_points(points: DataFrame, zones: DataFrame,
                   tile_size: float = DEFAULT_TILE_SIZE,
                   lon: str = "lon", lat: str = "lat",
@@ -80,10 +111,7 @@ def locate_points(points: DataFrame, zones: DataFrame,
     if broadcast:
         index = F.broadcast(index)
     x, y = F.col(lon), F.col(lat)
-    usable = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
-    keyed = (points
-             .withColumn("_tx", F.when(usable, _tile(x, tile_size)))
-             .withColumn("_ty", F.when(usable, _tile(y, tile_size))))
+    keyed = _keyed(spread(points), tile_size, lon, lat)
     joined = keyed.join(index, (keyed["_tx"] == index["tx"]) & (keyed["_ty"] == index["ty"]),
                         "left")
     inside = F.filter(F.coalesce(F.col("candidates"), F.array()), lambda c: (
@@ -95,12 +123,27 @@ def locate_points(points: DataFrame, zones: DataFrame,
 
 
 def point_in_zone_join(points: DataFrame, zones: DataFrame,
-                       tile_size: float = DEFAULT_TILE_SIZE, **kwargs) -> DataFrame:
+                       tile_size: float = DEFAULT_TILE_SIZE, lon: str = "lon", lat: str = "lat",
+                       broadcast: bool | None = None) -> DataFrame:
     """Inner spatial join: one row per point and zone strictly containing it.
 
     Points in no zone are dropped; a point in two zones gives two rows.
+    Each point meets the zones registered in its tile; the bounding-box
+    test runs as generated code and only the survivors run the edge test.
     """
-    return explode_zones(locate_points(points, zones, tile_size, **kwargs))
+    tiles = zone_tiles(zones, tile_size)
+    if broadcast is None:
+        broadcast = has_at_most(tiles, MAX_BROADCAST_TILES)
+    if broadcast:
+        tiles = F.broadcast(tiles)
+    x, y = F.col(lon), F.col(lat)
+    keyed = _keyed(spread(points), tile_size, lon, lat)
+    joined = keyed.join(tiles, (keyed["_tx"] == tiles["tx"]) & (keyed["_ty"] == tiles["ty"]))
+    in_box = ((x > F.col("min_x")) & (x < F.col("max_x"))
+              & (y > F.col("min_y")) & (y < F.col("max_y")))
+    return (joined.filter(in_box)
+            .filter(strictly_inside("edges", x, y))
+            .drop("_tx", "_ty", "tx", "ty", "min_x", "min_y", "max_x", "max_y", "edges"))
 
 
 def explode_zones(located: DataFrame) -> DataFrame:
@@ -114,7 +157,8 @@ def explode_zones(located: DataFrame) -> DataFrame:
             .drop("zone_ids"))
 
 
-__all__ = ["DEFAULT_TILE_SIZE", "zone_index", "locate_points", "point_in_zone_join", "explode_zones",
+__all__ = ["DEFAULT_TILE_SIZE", "zone_tiles", "zone_index", "spread", "locate_points",
+           "point_in_zone_join", "explode_zones",
            "on_boundary", "strictly_inside"]
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from quartier.functions.geometry import usable_point
 from quartier.functions.numbers import percent, ratio, round_half_even, zero_fill
-from quartier.operators.spatial import (DEFAULT_TILE_SIZE, ZONE_MEMBERSHIP_SQL, explode_zones,
-                                        locate_points)
+from quartier.operators.spatial import (DEFAULT_TILE_SIZE, ZONE_MEMBERSHIP_SQL,
+                                        point_in_zone_join)
 from quartier.sqlref import month_cutoff, recent_start, tenths
 
 # Listed time-of-day shifts, in display order (day, evening, night).
@@ -26,7 +26,7 @@ def matched_rows(incidents: DataFrame, zones: DataFrame,
                  tile_size: float = DEFAULT_TILE_SIZE, **kwargs) -> DataFrame:
     """Incidents with a usable point and a non-null category, one row per containing zone."""
     rows = incidents.filter(usable_point() & F.col("category").isNotNull())
-    return explode_zones(locate_points(rows, zones, tile_size, **kwargs))
+    return point_in_zone_join(rows, zones, tile_size, **kwargs)
 
 
 def zone_category_counts(matched: DataFrame) -> DataFrame:
