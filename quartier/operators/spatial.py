@@ -78,8 +78,11 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large table arrives in many more file splits than there are cores and
     is left as it is; a table stored as a few big row groups is redistributed
-    round-robin so the per-point geometry runs on every core.
+    round-robin so the per-point geometry runs on every core. Streams are
+    left as they are.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

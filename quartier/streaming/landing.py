@@ -13,7 +13,9 @@ the last complete micro-batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from quartier import schema
@@ -45,8 +47,18 @@ def landing_ingest(stream: DataFrame, out_dir: str) -> DataFrame:
     return ingested(stream.sparkSession, lines_dir)
 
 
+STORED = T.StructType(schema.PARSED_INCIDENTS.fields + [
+    T.StructField("line_no", T.IntegerType()), T.StructField("landed_at", T.TimestampType()),
+    T.StructField("reason", T.StringType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("outcome", T.StringType())])
+
+
 def _stored(spark: SparkSession, lines_dir: str) -> DataFrame:
-    return spark.read.option("basePath", lines_dir).parquet(lines_dir)
+    try:
+        return spark.read.schema(STORED).option("basePath", lines_dir).parquet(lines_dir)
+    except AnalysisException:
+        # Nothing has landed yet.
+        return spark.createDataFrame([], STORED)
 
 
 def ingested(spark: SparkSession, lines_dir: str) -> DataFrame:

@@ -61,9 +61,12 @@ def source_pattern(path: str) -> str:
 
     The streaming file source requires its base path to be a folder unless
     the path is a glob; a one-character class on the last character makes
-    a glob that still matches only ``path``.
+    a glob that still matches only ``path``. A path that already is a glob
+    is kept.
     """
     path = path.rstrip("/")
+    if any(ch in path for ch in "*?[{"):
+        return path
     return f"{path[:-1]}[{path[-1]}]"
 
 
