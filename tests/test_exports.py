@@ -55,4 +55,9 @@ def test_bilingual_report_products(spark, small_dir):
     assert sorted(fr["mean_per_hex"].values()) == sorted(en["mean_per_hex"].values())
     # A rerun overwrites the outputs with the same content.
     again = jobs.bilingual_report(spark, small_dir).collect()
-    assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+
+    def parsed(rs):
+        return sorted((r.lang, r.product, r.zone_id, json.dumps(json.loads(r.payload),
+                                                                sort_keys=True)) for r in rs)
+
+    assert parsed(again) == parsed(rows)
