@@ -21,7 +21,7 @@ from quartier.operators import zones as zn
 from quartier.operators.spatial import DEFAULT_TILE_SIZE, point_in_zone_join as _pip
 from quartier.functions.geometry import outer_bounds, usable_point, valid_rings
 from quartier.plans import charts, report
-from quartier.session import output_dir
+from quartier.session import materialize, output_dir
 from quartier.sources import feed
 from quartier.sources.sinks import read_json_lines, write_json_lines
 from quartier.sources.tables import Tables
@@ -30,11 +30,13 @@ from quartier.streaming import landing
 
 
 def _daily(t: Tables) -> DataFrame:
-    return counts.daily_counts(t.incidents())
+    # One pass over the incidents; every later use reads the small checkpoint.
+    return materialize(counts.daily_counts(t.incidents()))
 
 
 def _zone_counts(t: Tables, tile_size: float = DEFAULT_TILE_SIZE) -> DataFrame:
-    return zn.zone_category_counts(zn.matched_rows(t.incidents(), t.zones(), tile_size))
+    # One spatial join; every later use reads the small checkpoint.
+    return materialize(zn.zone_category_counts(zn.matched_rows(t.incidents(), t.zones(), tile_size)))
 
 
 # -- whole-table aggregates -------------------------------------------------
@@ -399,11 +401,7 @@ def bilingual_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     products = report.build_report(t.incidents(), t.zones(), t.labels())
     out = output_dir(spark, "bilingual_report", tables_dir)
-    try:
-        report.write_report(products, out)
-    finally:
-        products["daily"].unpersist()
-        products["zone_counts"].unpersist()
+    report.write_report(products, out)
     return report.read_report(spark, out)
 
 

@@ -25,12 +25,11 @@ from pyspark.sql import functions as F
 
 from quartier.functions.geometry import (on_boundary, outer_bounds, ring_edges,
                                          strictly_inside)
-from quartier.operators.sizing import has_at_most
 from quartier.sqlref import USABLE_POINT
 
 # Side of a square tile in coordinate units (degrees); about one zone wide
 # for city-sized hexagons.
-DEFAULT_TILE_SIZE = 0.02
+DEFAULT_TILE_SIZE = 0.005
 # Broadcast the tile index up to this many tiles; beyond it, shuffle.
 MAX_BROADCAST_TILES = 500_000
 
@@ -49,30 +48,6 @@ def _zone_shapes(zones: DataFrame) -> DataFrame:
                     & ~F.isnan("min_y") & ~F.isnan("max_y")))
 
 
-def zone_tiles(zones: DataFrame, tile_size: float = DEFAULT_TILE_SIZE) -> DataFrame:
-    """One row per tile and zone whose bounding box touches it.
-
-    Columns ``tx, ty, zone_id, min_x, min_y, max_x, max_y, edges``.
-    """
-    if tile_size <= 0:
-        raise ValueError("tile_size must be positive")
-    return (_zone_shapes(zones)
-            .withColumn("tx", F.explode(F.sequence(_tile(F.col("min_x"), tile_size),
-                                                   _tile(F.col("max_x"), tile_size))))
-            .withColumn("ty", F.explode(F.sequence(_tile(F.col("min_y"), tile_size),
-                                                   _tile(F.col("max_y"), tile_size)))))
-
-
-def zone_index(zones: DataFrame, tile_size: float = DEFAULT_TILE_SIZE) -> DataFrame:
-    """One row per tile: ``tx, ty, candidates`` (zones whose box touches it).
-
-    Each candidate is ``struct<zone_id, min_x, min_y, max_x, max_y, edges>``.
-    """
-    return (zone_tiles(zones, tile_size).groupBy("tx", "ty")
-            .agg(F.collect_list(F.struct("zone_id", "min_x", "min_y", "max_x", "max_y", "edges"))
-                 .alias("candidates")))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the available cores when the input has fewer partitions.
 
@@ -89,6 +64,83 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def _touches_box(e, x0, y0, x1, y1):
+    # True when the edge meets the closed box: their extents overlap and the
+    # box's corners are not all strictly on one side of the edge's line
+    # (separating-axis test for a segment and an axis-aligned box).
+    overlap = ((F.greatest(e["x1"], e["x2"]) >= x0) & (F.least(e["x1"], e["x2"]) <= x1)
+               & (F.greatest(e["y1"], e["y2"]) >= y0) & (F.least(e["y1"], e["y2"]) <= y1))
+
+    def side(cx, cy):
+        return (e["x2"] - e["x1"]) * (cy - e["y1"]) - (cx - e["x1"]) * (e["y2"] - e["y1"])
+
+    sides = [side(x0, y0), side(x1, y0), side(x0, y1), side(x1, y1)]
+    all_left = sides[0] > 0
+    all_right = sides[0] < 0
+    for v in sides[1:]:
+        all_left = all_left & (v > 0)
+        all_right = all_right & (v < 0)
+    return overlap & ~(all_left | all_right)
+
+
+def tile_count_bound(zones: DataFrame, tile_size: float = DEFAULT_TILE_SIZE):
+    """Scalar upper bound on the rows of ``zone_tiles``: tiles over all zone boxes."""
+    shapes = _zone_shapes(zones)
+    nx = _tile(F.col("max_x"), tile_size) - _tile(F.col("min_x"), tile_size) + 1
+    ny = _tile(F.col("max_y"), tile_size) - _tile(F.col("min_y"), tile_size) + 1
+    return shapes.agg(F.coalesce(F.sum(nx * ny), F.lit(0))).first()[0]
+
+
+def zone_tiles(zones: DataFrame, tile_size: float = DEFAULT_TILE_SIZE) -> DataFrame:
+    """One row per zone and tile of its bounding box that can hold its points.
+
+    Columns ``tx, ty, zone_id, whole, min_x, min_y, max_x, max_y, edges``.
+    A tile that no edge of the zone meets lies wholly inside or wholly
+    outside it: outside tiles are dropped, inside tiles get ``whole = true``
+    (every point of the tile is strictly inside, no test needed) and no
+    edges. Tiles an edge meets keep the edges for the exact test. The tile
+    box is widened by a millionth of a tile before the edge test, so
+    rounding can only send a tile to the exact test, never skip it.
+    """
+    if tile_size <= 0:
+        raise ValueError("tile_size must be positive")
+    ts, margin = F.lit(tile_size), F.lit(tile_size * 1e-6)
+    tiles = (_zone_shapes(zones)
+             .withColumn("tx", F.explode(F.sequence(_tile(F.col("min_x"), tile_size),
+                                                    _tile(F.col("max_x"), tile_size))))
+             .withColumn("ty", F.explode(F.sequence(_tile(F.col("min_y"), tile_size),
+                                                    _tile(F.col("max_y"), tile_size)))))
+    x0, y0 = F.col("tx") * ts - margin, F.col("ty") * ts - margin
+    x1, y1 = (F.col("tx") + 1) * ts + margin, (F.col("ty") + 1) * ts + margin
+    crossed = F.exists("edges", lambda e: _touches_box(e, x0, y0, x1, y1))
+    centre_in = strictly_inside("edges", (F.col("tx") + 0.5) * ts, (F.col("ty") + 0.5) * ts)
+    classified = tiles.withColumn("_crossed", crossed)
+    return (classified
+            .filter(F.col("_crossed") | centre_in)
+            .select("tx", "ty", "zone_id", (~F.col("_crossed")).alias("whole"),
+                    "min_x", "min_y", "max_x", "max_y",
+                    F.when(F.col("_crossed"), F.col("edges")).alias("edges")))
+
+
+def _contains(whole, min_x, min_y, max_x, max_y, edges, x, y):
+    # Whole tiles match at once; others need the box and then the edge test.
+    # CASE WHEN fixes the order even after the optimizer moves the condition.
+    in_box = (x > min_x) & (x < max_x) & (y > min_y) & (y < max_y)
+    return (F.when(whole, F.lit(True))
+            .when(in_box, strictly_inside(edges, x, y))
+            .otherwise(F.lit(False)))
+
+
+def zone_index(zones: DataFrame, tile_size: float = DEFAULT_TILE_SIZE) -> DataFrame:
+    """One row per tile: ``tx, ty, candidates`` (zones whose box touches it).
+
+    Each candidate is ``struct<zone_id, whole, min_x, min_y, max_x, max_y, edges>``.
+    """
+    return (zone_tiles(zones, tile_size).groupBy("tx", "ty")
+            .agg(F.collect_list(F.struct("zone_id", "whole", "min_x", "min_y", "max_x", "max_y",
+                                         "edges")).alias("candidates")))
+
+
 def _keyed(points: DataFrame, tile_size: float, lon: str, lat: str) -> DataFrame:
     x, y = F.col(lon), F.col(lat)
     valid = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
@@ -108,18 +160,17 @@ def locate_points(points: DataFrame, zones: DataFrame,
     (see ``usable_point``) before locating them. ``broadcast`` forces the join strategy; by default the
     index is broadcast when it has at most ``MAX_BROADCAST_TILES`` tiles.
     """
-    index = zone_index(zones, tile_size)
     if broadcast is None:
-        broadcast = has_at_most(index, MAX_BROADCAST_TILES)
+        broadcast = tile_count_bound(zones, tile_size) <= MAX_BROADCAST_TILES
+    index = zone_index(zones, tile_size)
     if broadcast:
         index = F.broadcast(index)
     x, y = F.col(lon), F.col(lat)
     keyed = _keyed(spread(points), tile_size, lon, lat)
     joined = keyed.join(index, (keyed["_tx"] == index["tx"]) & (keyed["_ty"] == index["ty"]),
                         "left")
-    inside = F.filter(F.coalesce(F.col("candidates"), F.array()), lambda c: (
-        (x > c["min_x"]) & (x < c["max_x"]) & (y > c["min_y"]) & (y < c["max_y"])
-        & strictly_inside(c["edges"], x, y)))
+    inside = F.filter(F.coalesce(F.col("candidates"), F.array()), lambda c: _contains(
+        c["whole"], c["min_x"], c["min_y"], c["max_x"], c["max_y"], c["edges"], x, y))
     return (joined
             .withColumn("zone_ids", F.array_sort(F.transform(inside, lambda c: c["zone_id"])))
             .drop("_tx", "_ty", "tx", "ty", "candidates"))
@@ -131,22 +182,22 @@ def point_in_zone_join(points: DataFrame, zones: DataFrame,
     """Inner spatial join: one row per point and zone strictly containing it.
 
     Points in no zone are dropped; a point in two zones gives two rows.
-    Each point meets the zones registered in its tile; the bounding-box
-    test runs as generated code and only the survivors run the edge test.
+    Each point meets the zones registered in its tile: whole tiles match at
+    once, and in the other tiles the bounding-box test runs first and only
+    its survivors run the edge test.
     """
-    tiles = zone_tiles(zones, tile_size)
     if broadcast is None:
-        broadcast = has_at_most(tiles, MAX_BROADCAST_TILES)
+        broadcast = tile_count_bound(zones, tile_size) <= MAX_BROADCAST_TILES
+    tiles = zone_tiles(zones, tile_size)
     if broadcast:
         tiles = F.broadcast(tiles)
     x, y = F.col(lon), F.col(lat)
     keyed = _keyed(spread(points), tile_size, lon, lat)
     joined = keyed.join(tiles, (keyed["_tx"] == tiles["tx"]) & (keyed["_ty"] == tiles["ty"]))
-    in_box = ((x > F.col("min_x")) & (x < F.col("max_x"))
-              & (y > F.col("min_y")) & (y < F.col("max_y")))
-    return (joined.filter(in_box)
-            .filter(strictly_inside("edges", x, y))
-            .drop("_tx", "_ty", "tx", "ty", "min_x", "min_y", "max_x", "max_y", "edges"))
+    inside = _contains(F.col("whole"), F.col("min_x"), F.col("min_y"), F.col("max_x"),
+                       F.col("max_y"), F.col("edges"), x, y)
+    return (joined.filter(inside)
+            .drop("_tx", "_ty", "tx", "ty", "whole", "min_x", "min_y", "max_x", "max_y", "edges"))
 
 
 def explode_zones(located: DataFrame) -> DataFrame:

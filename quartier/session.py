@@ -65,3 +65,15 @@ def output_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     digest = hashlib.sha1("|".join(os.path.abspath(i) if "://" not in i else i
                                    for i in inputs).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/quartier/{job}/{digest}"
+
+
+def materialize(df):
+    """Write a small intermediate result to the shared folder and cut its lineage.
+
+    Used for reductions (daily counts, zone counts) that several parts of a
+    plan read: each later use scans the checkpoint instead of recomputing
+    the reduction from the large input, and the checkpoint survives the
+    loss of the executors that computed it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quartier import jobs
+from quartier.operators import zones as zones_ops
+from quartier.sources.tables import Tables
 from quartier.operators.spatial import locate_points, point_in_zone_join, zone_tiles
 from quartier.schema import ZONES
 
@@ -111,7 +112,9 @@ def test_matches_exact_brute_force(spark, centres, pts, tile):
 
 
 def test_plan_is_broadcast_hash_join_without_python(spark, small_dir):
-    plan = jobs.zone_category_counts(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    t = Tables(spark, small_dir)
+    counts = zones_ops.zone_category_counts(zones_ops.matched_rows(t.incidents(), t.zones()))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     for bad in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
@@ -121,3 +124,8 @@ def test_tiles_cover_each_zone_box(spark):
     tiles = zone_tiles(_zones(spark, HAND_ZONES), 1.0)
     per_zone = {r.zone_id: r.n for r in tiles.groupBy("zone_id").agg(F.count("*").alias("n")).collect()}
     assert per_zone == {0: 25, 1: 25, 2: 25}
+    whole = {(r.zone_id, r.tx, r.ty) for r in tiles.filter("whole").collect()}
+    # Only tiles no edge meets are whole: the hole's edges touch every
+    # tile of zone 0, and zone 2 keeps its four inner tiles.
+    assert {(z, x, y) for z, x, y in whole if z == 2} == {(2, 7, 3), (2, 7, 4), (2, 8, 3), (2, 8, 4)}
+    assert all(z != 0 for z, _, _ in whole)
