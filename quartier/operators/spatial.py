@@ -23,13 +23,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartier.functions.geometry import (on_boundary, outer_bounds, ring_edges,
+from quartier.functions.geometry import (odd_crossings, on_boundary, outer_bounds, ring_edges,
                                          strictly_inside)
 from quartier.sqlref import USABLE_POINT
 
 # Side of a square tile in coordinate units (degrees); about one zone wide
 # for city-sized hexagons.
 DEFAULT_TILE_SIZE = 0.005
+# Edges per tile kept as plain columns, so the exact test of most points is
+# generated code; a tile with more nearby edges tests the others as an array.
+FLAT_EDGES = 4
 # Broadcast the tile index up to this many tiles; beyond it, shuffle.
 MAX_BROADCAST_TILES = 500_000
 
@@ -114,12 +117,50 @@ def zone_tiles(zones: DataFrame, tile_size: float = DEFAULT_TILE_SIZE) -> DataFr
     x1, y1 = (F.col("tx") + 1) * ts + margin, (F.col("ty") + 1) * ts + margin
     crossed = F.exists("edges", lambda e: _touches_box(e, x0, y0, x1, y1))
     centre_in = strictly_inside("edges", (F.col("tx") + 0.5) * ts, (F.col("ty") + 0.5) * ts)
-    classified = tiles.withColumn("_crossed", crossed)
-    return (classified
-            .filter(F.col("_crossed") | centre_in)
-            .select("tx", "ty", "zone_id", (~F.col("_crossed")).alias("whole"),
-                    "min_x", "min_y", "max_x", "max_y",
-                    F.when(F.col("_crossed"), F.col("edges")).alias("edges")))
+    # Only edges that overlap the tile's latitude band and reach its left
+    # side can touch, or be crossed by the ray of, a point in the tile.
+    near = F.filter("edges", lambda e: (F.greatest(e["y1"], e["y2"]) >= y0)
+                    & (F.least(e["y1"], e["y2"]) <= y1) & (F.greatest(e["x1"], e["x2"]) >= x0))
+    classified = (tiles.withColumn("_crossed", crossed)
+                  .filter(F.col("_crossed") | centre_in)
+                  .withColumn("_near", F.when(F.col("_crossed"), near)))
+    flat = [F.try_element_at("_near", F.lit(k + 1))[f].alias(f"e{k}_{f}")
+            for k in range(FLAT_EDGES) for f in ("x1", "y1", "x2", "y2")]
+    rest = F.when(F.size("_near") > FLAT_EDGES, F.slice("_near", FLAT_EDGES + 1, F.size("_near")))
+    return classified.select("tx", "ty", "zone_id", (~F.col("_crossed")).alias("whole"),
+                             "min_x", "min_y", "max_x", "max_y", *flat, rest.alias("edges"),
+                             F.col("_near").alias("near"))
+
+
+def _flat_test(x, y):
+    # (on an edge, odd crossings) over the flat edge columns; a missing edge
+    # (null) neither touches nor is crossed.
+    on_edge, odd = F.lit(False), F.lit(False)
+    for k in range(FLAT_EDGES):
+        e = {f: F.col(f"e{k}_{f}") for f in ("x1", "y1", "x2", "y2")}
+        cross = (e["x2"] - e["x1"]) * (y - e["y1"]) - (x - e["x1"]) * (e["y2"] - e["y1"])
+        touches = ((cross == 0)
+                   & x.between(F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"]))
+                   & y.between(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])))
+        crosses = ((e["y1"] > y) != (e["y2"] > y)) & (cross * F.signum(e["y2"] - e["y1"]) > 0)
+        on_edge = on_edge | F.coalesce(touches, F.lit(False))
+        odd = odd != F.coalesce(crosses, F.lit(False))
+    return on_edge, odd
+
+
+def _tile_contains(x, y):
+    # Exact containment for a point joined to a tile row: whole tiles match,
+    # else the box test, then the flat edges and any remaining edges.
+    on_edge, odd = _flat_test(x, y)
+    rest = F.col("edges")
+    has_rest = rest.isNotNull()
+    on_edge = on_edge | (has_rest & on_boundary(rest, x, y))
+    odd = odd != (has_rest & odd_crossings(rest, x, y))
+    in_box = ((x > F.col("min_x")) & (x < F.col("max_x"))
+              & (y > F.col("min_y")) & (y < F.col("max_y")))
+    return (F.when(F.col("whole"), F.lit(True))
+            .when(in_box, odd & ~on_edge)
+            .otherwise(F.lit(False)))
 
 
 def _contains(whole, min_x, min_y, max_x, max_y, edges, x, y):
@@ -134,11 +175,12 @@ def _contains(whole, min_x, min_y, max_x, max_y, edges, x, y):
 def zone_index(zones: DataFrame, tile_size: float = DEFAULT_TILE_SIZE) -> DataFrame:
     """One row per tile: ``tx, ty, candidates`` (zones whose box touches it).
 
-    Each candidate is ``struct<zone_id, whole, min_x, min_y, max_x, max_y, edges>``.
+    Each candidate is ``struct<zone_id, whole, min_x, min_y, max_x, max_y, near>``, with
+    ``near`` the edges that matter for points of the tile.
     """
     return (zone_tiles(zones, tile_size).groupBy("tx", "ty")
             .agg(F.collect_list(F.struct("zone_id", "whole", "min_x", "min_y", "max_x", "max_y",
-                                         "edges")).alias("candidates")))
+                                         "near")).alias("candidates")))
 
 
 def _keyed(points: DataFrame, tile_size: float, lon: str, lat: str) -> DataFrame:
@@ -170,7 +212,7 @@ def locate_points(points: DataFrame, zones: DataFrame,
     joined = keyed.join(index, (keyed["_tx"] == index["tx"]) & (keyed["_ty"] == index["ty"]),
                         "left")
     inside = F.filter(F.coalesce(F.col("candidates"), F.array()), lambda c: _contains(
-        c["whole"], c["min_x"], c["min_y"], c["max_x"], c["max_y"], c["edges"], x, y))
+        c["whole"], c["min_x"], c["min_y"], c["max_x"], c["max_y"], c["near"], x, y))
     return (joined
             .withColumn("zone_ids", F.array_sort(F.transform(inside, lambda c: c["zone_id"])))
             .drop("_tx", "_ty", "tx", "ty", "candidates"))
@@ -188,16 +230,14 @@ def point_in_zone_join(points: DataFrame, zones: DataFrame,
     """
     if broadcast is None:
         broadcast = tile_count_bound(zones, tile_size) <= MAX_BROADCAST_TILES
-    tiles = zone_tiles(zones, tile_size)
+    tiles = zone_tiles(zones, tile_size).drop("near")
     if broadcast:
         tiles = F.broadcast(tiles)
     x, y = F.col(lon), F.col(lat)
     keyed = _keyed(spread(points), tile_size, lon, lat)
     joined = keyed.join(tiles, (keyed["_tx"] == tiles["tx"]) & (keyed["_ty"] == tiles["ty"]))
-    inside = _contains(F.col("whole"), F.col("min_x"), F.col("min_y"), F.col("max_x"),
-                       F.col("max_y"), F.col("edges"), x, y)
-    return (joined.filter(inside)
-            .drop("_tx", "_ty", "tx", "ty", "whole", "min_x", "min_y", "max_x", "max_y", "edges"))
+    inside = _tile_contains(x, y)
+    return joined.filter(inside).drop(*[c for c in tiles.columns if c != "zone_id"], "_tx", "_ty")
 
 
 def explode_zones(located: DataFrame) -> DataFrame:
