@@ -217,3 +217,8 @@ SELECT category, recent_count, prior_count,
             ELSE (CAST(recent_count AS DOUBLE) / prior_count - 1) * 100 END AS pct_change
 FROM counts
 """
+
+
+def change_pivot(changes: DataFrame, categories: list[str]) -> DataFrame:
+    """One row per flagged zone, one percent-change column per category (null where not flagged)."""
+    return changes.groupBy("zone_id").pivot("category", categories).agg(F.max("pct_change"))

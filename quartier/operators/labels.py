@@ -86,3 +86,27 @@ SELECT text, replace(replace(replace(replace(replace(lower(text), '/', ''), '  '
                                      ' ', '_'), 'à', 'a'), 'é', 'e') AS slug
 FROM texts
 """
+
+
+def slug_name(name: str) -> str:
+    """The slug rule applied to a column name (lower-case, no "/", single
+    spaces, "_" for spaces, "à" to "a", "é" to "e")."""
+    s = name.lower().replace("/", "").replace("  ", " ").replace(" ", "_")
+    return s.replace("à", "a").replace("é", "e")
+
+
+def slug_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to its slug."""
+    return df.toDF(*[slug_name(c) for c in df.columns])
+
+
+def translate_columns(wide: DataFrame, labels: DataFrame, lang: str) -> DataFrame:
+    """Rename category columns of a wide table to their labels in ``lang``.
+
+    The renaming map is read from the label table (one row per listed
+    category); columns that are not listed categories keep their names.
+    """
+    names = {r["key"]: r["label"] for r in
+             labels.filter((F.col("kind") == "category") & (F.col("lang") == lang))
+             .select("key", "label").distinct().collect()}
+    return wide.withColumnsRenamed({c: names[c] for c in wide.columns if c in names})

@@ -52,17 +52,19 @@ def _zone_shapes(zones: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the available cores when the input has fewer partitions.
-
-    A large table arrives in many more file splits than there are cores and
-    is left as it is; a table stored as a few big row groups is redistributed
-    round-robin so the per-point geometry runs on every core. Streams are
-    left as they are.
+    """Spread rows over the available cores when the input is a few files.
+
+    A large table arrives as many more files (and file splits) than there
+    are cores and is left as it is. An input of fewer files than cores may
+    be a few big row groups that one task each would read, so it is
+    redistributed round-robin and the per-point geometry runs on every core.
+    The decision uses the scan's file list only, so nothing is computed for
+    it. Streams are left as they are.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if len(df.inputFiles()) < cores:
         return df.repartition(cores)
     return df
 

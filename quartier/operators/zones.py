@@ -225,3 +225,21 @@ SELECT z.zone_id, c.category, coalesce(n.n, 0) AS incidents
 FROM hex_zones z CROSS JOIN (SELECT DISTINCT category FROM kept) c
 LEFT JOIN cells n ON n.zone_id = z.zone_id AND n.category = c.category
 """
+
+
+def zone_pivot(counts: DataFrame, categories: list[str]) -> DataFrame:
+    """Wide form of zone cells: ``zone_id`` plus one count column per category (0 when none).
+
+    Categories are given so the output columns are fixed and the pivot needs
+    no extra pass to find its values. They must differ other than by case,
+    as column names do.
+    """
+    wide = counts.groupBy("zone_id").pivot("category", categories).agg(F.sum("incidents"))
+    return wide.select("zone_id", *[zero_fill(F.col(f"`{c}`")).alias(c) for c in categories])
+
+
+def dense_zone_matrix(zones: DataFrame, counts: DataFrame, categories: list[str]) -> DataFrame:
+    """Exactly one row per zone with its polygon and one count column per category."""
+    wide = zone_pivot(counts, categories)
+    return (zones.select("zone_id", "rings").join(wide, "zone_id", "left")
+            .select("zone_id", "rings", *[zero_fill(F.col(f"`{c}`")).alias(c) for c in categories]))
