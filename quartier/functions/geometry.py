@@ -73,20 +73,6 @@ def on_boundary(edges: Column | str, x: Column | str, y: Column | str) -> Column
         & y.between(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"]))))
 
 
-def crossings(edges: Column | str, x: Column | str, y: Column | str) -> Column:
-    """Edges crossed by the ray from the point towards +x.
-
-    An edge counts when its ends lie on opposite sides of the ray's line
-    (half-open, so a vertex is counted once) and the crossing lies right
-    of the point. The side test uses the sign of a cross product, so
-    nothing is divided.
-    """
-    edges, x, y = _col(edges), _col(x), _col(y)
-    return F.size(F.filter(edges, lambda e: (
-        ((e["y1"] > y) != (e["y2"] > y))
-        & (_cross(e, x, y) * F.signum(e["y2"] - e["y1"]) > 0))))
-
-
 def odd_crossings(edges: Column | str, x: Column | str, y: Column | str) -> Column:
     """True when the ray from the point towards +x crosses an odd number of edges.
 

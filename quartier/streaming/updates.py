@@ -9,8 +9,7 @@ nothing is counted twice and nothing is lost. The current value of a key is
 its row from the latest micro-batch that touched it.
 
 The log grows by the number of keys updated per micro-batch; running
-counts over zones, categories and months touch few keys, and ``compact``
-rewrites the log as one snapshot when it gets long.
+counts over zones, categories and months touch few keys per micro-batch.
 """
 
 from __future__ import annotations

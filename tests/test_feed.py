@@ -13,6 +13,7 @@ import pytest
 from conftest import table_dirs
 from quartier import jobs
 from quartier.schema import FEED_LINES
+from quartier.session import output_dir
 from quartier.sources import feed
 
 FIELDS = {"category": "CATEGORIE", "event_date": "DATE", "shift": "QUART",
@@ -159,6 +160,9 @@ def test_ingest_rerun_gives_the_same_table(spark, small_dir):
     second = sorted(tuple(r) for r in jobs.incident_csv_ingest(spark, small_dir).collect())
     assert first == second
     assert len({r[0] for r in first}) == len(first)
+    stored = feed.stored_quarantine(spark, output_dir(spark, "incident_csv_ingest", small_dir))
+    assert Counter(tuple(r) for r in stored.collect()) == Counter(
+        tuple(r) for r in jobs.feed_quarantine(spark, small_dir).collect())
 
 
 def test_repeated_lines(spark, small_dir):
