@@ -76,4 +76,10 @@ def materialize(df):
     loss of the executors that computed it.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint is a second job over the same data; caching first
+    # keeps that job from computing the reduction again.
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
