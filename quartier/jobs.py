@@ -29,14 +29,19 @@ from quartier.streaming import incidents as incidents_stream
 from quartier.streaming import landing
 
 
-def _daily(t: Tables) -> DataFrame:
-    # One pass over the incidents; every later use reads the small checkpoint.
-    return materialize(counts.daily_counts(t.incidents()))
+def _daily(t: Tables, reused: bool = False) -> DataFrame:
+    # One pass over the incidents. A plan that reads the reduction several
+    # times (scalar bounds, grids, joins) reads a small checkpoint of it
+    # instead of recomputing it from the large table each time.
+    daily = counts.daily_counts(t.incidents())
+    return materialize(daily) if reused else daily
 
 
-def _zone_counts(t: Tables, tile_size: float = DEFAULT_TILE_SIZE) -> DataFrame:
-    # One spatial join; every later use reads the small checkpoint.
-    return materialize(zn.zone_category_counts(zn.matched_rows(t.incidents(), t.zones(), tile_size)))
+def _zone_counts(t: Tables, reused: bool = False,
+                 tile_size: float = DEFAULT_TILE_SIZE) -> DataFrame:
+    # One spatial join, checkpointed when the plan reads it several times.
+    cells = zn.zone_category_counts(zn.matched_rows(t.incidents(), t.zones(), tile_size))
+    return materialize(cells) if reused else cells
 
 
 # -- whole-table aggregates -------------------------------------------------
@@ -64,19 +69,19 @@ def latest_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per day with data, per category."""
-    return counts.daily_average(_daily(Tables(spark, tables_dir)))
+    return counts.daily_average(_daily(Tables(spark, tables_dir), reused=True))
 
 
 def monthly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per calendar month spanned, per category."""
-    avg = counts.period_average(_daily(Tables(spark, tables_dir)), "month")
+    avg = counts.period_average(_daily(Tables(spark, tables_dir), reused=True), "month")
     return avg.select("category", "incidents", F.col("periods").alias("months"),
                       F.col("average").alias("monthly_average"))
 
 
 def weekly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per Monday-to-Sunday week spanned, per category."""
-    avg = counts.period_average(_daily(Tables(spark, tables_dir)), "week")
+    avg = counts.period_average(_daily(Tables(spark, tables_dir), reused=True), "week")
     return avg.select("category", "incidents", F.col("periods").alias("weeks"),
                       F.col("average").alias("weekly_average"))
 
@@ -90,13 +95,13 @@ def daily_category_shift_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 def monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap-free monthly counts per category over complete months."""
-    s = series.time_series(_daily(Tables(spark, tables_dir)), "month")
+    s = series.time_series(_daily(Tables(spark, tables_dir), reused=True), "month")
     return s.select("category", F.col("period_end").alias("month_end"), "incidents")
 
 
 def weekly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap-free weekly counts per category of rows with a recorded shift."""
-    s = series.time_series(_daily(Tables(spark, tables_dir)), "week")
+    s = series.time_series(_daily(Tables(spark, tables_dir), reused=True), "week")
     return s.select("category", F.col("period_end").alias("week_end"), "incidents")
 
 
@@ -199,7 +204,7 @@ def empty_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every zone with its polygon and all-time count per category (0 when none)."""
     t = Tables(spark, tables_dir)
-    return zn.zone_heatmap(t.zones(), _zone_counts(t))
+    return zn.zone_heatmap(t.zones(), _zone_counts(t, reused=True))
 
 
 def recent_zone_heatmap(spark: SparkSession, tables_dir: str, months: int = 3) -> DataFrame:
@@ -352,13 +357,13 @@ def citywide_yoy_changes(spark: SparkSession, tables_dir: str, months: int = 3)
 def line_chart_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly series per listed category with long-run averages, per language."""
     t = Tables(spark, tables_dir)
-    return charts.line_chart(_daily(t), t.labels(), "month")
+    return charts.line_chart(_daily(t, reused=True), t.labels(), "month")
 
 
 def weekly_line_chart_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly series per listed category with long-run averages, per language."""
     t = Tables(spark, tables_dir)
-    return charts.line_chart(_daily(t), t.labels(), "week")
+    return charts.line_chart(_daily(t, reused=True), t.labels(), "week")
 
 
 def pie_chart_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,13 +375,13 @@ def pie_chart_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summary_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categories, mean per zone, legend range and latest date, per language."""
     t = Tables(spark, tables_dir)
-    return charts.summary(_daily(t), _zone_counts(t), t.zones(), t.labels())
+    return charts.summary(_daily(t, reused=True), _zone_counts(t, reused=True), t.zones(), t.labels())
 
 
 def zone_geojson_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the zone heat map as GeoJSON Features per language; return what was written."""
     t = Tables(spark, tables_dir)
-    features = report.zone_features(t.zones(), _zone_counts(t), t.labels())
+    features = report.zone_features(t.zones(), _zone_counts(t, reused=True), t.labels())
     out = output_dir(spark, "zone_geojson_export", tables_dir)
     write_json_lines(features, out, "feature", ["lang"])
     return (read_json_lines(spark, out, "feature")
