@@ -347,6 +347,23 @@ def yoy_change_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.change_map(t.zones(), flagged)
 
 
+def zone_change_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the change map as GeoJSON Features per language; return what was written.
+
+    One Feature per language and zone with a flagged year-over-year change,
+    holding the percent change per flagged category under the category's
+    label, for the change layer of the map service.
+    """
+    t = Tables(spark, tables_dir)
+    flagged = changes.significant_changes(changes.window_counts(t.incidents(), t.zones()))
+    features = report.change_features(changes.change_map(t.zones(), flagged), t.labels())
+    out = output_dir(spark, "zone_change_features", tables_dir)
+    write_json_lines(features, out, "feature", ["lang"])
+    return (read_json_lines(spark, out, "feature")
+            .select("lang", F.get_json_object("feature", "$.id").cast("bigint").alias("zone_id"),
+                    "feature"))
+
+
 def citywide_yoy_changes(spark: SparkSession, tables_dir: str, months: int = 3) -> DataFrame:
     """Per category, city-wide counts of the recent months against a year before."""
     return changes.citywide_changes(Tables(spark, tables_dir).incidents(), months)

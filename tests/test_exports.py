@@ -61,3 +61,22 @@ def test_bilingual_report_products(spark, small_dir):
                                                                 sort_keys=True)) for r in rs)
 
     assert parsed(again) == parsed(rows)
+
+
+def test_change_features(spark, medium_dir):
+    changes_rows = jobs.yoy_change_map(spark, medium_dir).collect()
+    labels = {(r.lang, r.key): r.label for r in
+              spark.read.parquet(f"{medium_dir}/display_labels.parquet").collect()
+              if r.kind == "category"}
+    langs = {lang for lang, _ in labels}
+    want = {}
+    for r in changes_rows:
+        for lang in langs:
+            want.setdefault((lang, r.zone_id), {})[labels.get((lang, r.category), r.category)] = \
+                round(r.pct_change, 9)
+    got = {}
+    for r in jobs.zone_change_features(spark, medium_dir).collect():
+        feature = json.loads(r.feature)
+        assert feature["id"] == str(r.zone_id) and feature["geometry"]["type"] == "Polygon"
+        got[(r.lang, r.zone_id)] = {k: round(v, 9) for k, v in feature["properties"].items()}
+    assert got == want and got
