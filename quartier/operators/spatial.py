@@ -33,8 +33,15 @@ DEFAULT_TILE_SIZE = 0.005
 # Edges per tile kept as plain columns, so the exact test of most points is
 # generated code; a tile with more nearby edges tests the others as an array.
 FLAT_EDGES = 4
-# Broadcast the tile index up to this many tiles; beyond it, shuffle.
+# Broadcast the tile index only while it has at most this many tile rows
+# and at most this many estimated bytes (a fixed size per tile row plus the
+# nearby edges its crossed tiles carry); beyond either bound, both sides
+# shuffle on the tile key.
 MAX_BROADCAST_TILES = 500_000
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+# Upper estimates of a tile row's fixed columns and of one edge in a row.
+TILE_ROW_BYTES = 256
+EDGE_BYTES = 48
 
 
 def _tile(v, tile_size: float):
@@ -88,12 +95,20 @@ def _touches_box(e, x0, y0, x1, y1):
     return overlap & ~(all_left | all_right)
 
 
-def tile_count_bound(zones: DataFrame, tile_size: float = DEFAULT_TILE_SIZE):
-    """Scalar upper bound on the rows of ``zone_tiles``: tiles over all zone boxes."""
-    shapes = _zone_shapes(zones)
-    nx = _tile(F.col("max_x"), tile_size) - _tile(F.col("min_x"), tile_size) + 1
-    ny = _tile(F.col("max_y"), tile_size) - _tile(F.col("min_y"), tile_size) + 1
-    return shapes.agg(F.coalesce(F.sum(nx * ny), F.lit(0))).first()[0]
+def index_fits_broadcast(zones: DataFrame, tile_size: float = DEFAULT_TILE_SIZE,
+                         max_tiles: int = MAX_BROADCAST_TILES,
+                         max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when the tile index of ``zones`` is proven small enough to broadcast.
+
+    Counts the index's tile rows and the nearby edges they carry, reading
+    at most ``max_tiles + 1`` rows, and bounds the bytes from both counts:
+    a zone with very many edges cannot pass on a small tile count alone.
+    """
+    near = F.when(F.col("near").isNotNull(), F.size("near")).otherwise(F.lit(0))
+    tiles, edges = (zone_tiles(zones, tile_size).limit(max_tiles + 1)
+                    .agg(F.count(F.lit(1)), F.coalesce(F.sum(near), F.lit(0)))
+                    .first())
+    return tiles <= max_tiles and tiles * TILE_ROW_BYTES + edges * EDGE_BYTES <= max_bytes
 
 
 def zone_tiles(zones: DataFrame, tile_size: float = DEFAULT_TILE_SIZE) -> DataFrame:
@@ -202,10 +217,10 @@ def locate_points(points: DataFrame, zones: DataFrame,
     Rows keep all their columns; a point in no zone, or with a null or NaN
     coordinate, gets an empty array. Callers choose which points are usable
     (see ``usable_point``) before locating them. ``broadcast`` forces the join strategy; by default the
-    index is broadcast when it has at most ``MAX_BROADCAST_TILES`` tiles.
+    index is broadcast when ``index_fits_broadcast`` proves it small.
     """
     if broadcast is None:
-        broadcast = tile_count_bound(zones, tile_size) <= MAX_BROADCAST_TILES
+        broadcast = index_fits_broadcast(zones, tile_size)
     index = zone_index(zones, tile_size)
     if broadcast:
         index = F.broadcast(index)
@@ -231,7 +246,7 @@ def point_in_zone_join(points: DataFrame, zones: DataFrame,
     its survivors run the edge test.
     """
     if broadcast is None:
-        broadcast = tile_count_bound(zones, tile_size) <= MAX_BROADCAST_TILES
+        broadcast = index_fits_broadcast(zones, tile_size)
     tiles = zone_tiles(zones, tile_size).drop("near")
     if broadcast:
         tiles = F.broadcast(tiles)
@@ -253,8 +268,8 @@ def explode_zones(located: DataFrame) -> DataFrame:
             .drop("zone_ids"))
 
 
-__all__ = ["DEFAULT_TILE_SIZE", "zone_tiles", "zone_index", "spread", "locate_points",
-           "point_in_zone_join", "explode_zones",
+__all__ = ["DEFAULT_TILE_SIZE", "index_fits_broadcast", "zone_tiles", "zone_index", "spread",
+           "locate_points", "point_in_zone_join", "explode_zones",
            "on_boundary", "strictly_inside"]
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quartier.functions.geometry import usable_point
 from quartier.functions.numbers import percent, ratio, round_half_even, zero_fill
+from quartier.operators.sizing import broadcast_if_small
 from quartier.operators.spatial import (DEFAULT_TILE_SIZE, ZONE_MEMBERSHIP_SQL,
                                         point_in_zone_join)
 from quartier.sqlref import month_cutoff, recent_start, tenths
@@ -102,7 +103,7 @@ def zone_monthly_series(matched: DataFrame, categories: DataFrame, cutoff) -> Da
     Only months with at least one row appear (a sparse cube for an
     animated map).
     """
-    kept = (matched.join(F.broadcast(categories.select("category").distinct()),
+    kept = (matched.join(broadcast_if_small(categories.select("category").distinct()),
                          "category", "left_semi")
             .filter(F.col("event_date") <= cutoff))
     return (kept.groupBy("zone_id", "category", F.last_day("event_date").alias("month_end"))
@@ -142,7 +143,7 @@ def legend_quantiles(counts: DataFrame, categories: DataFrame,
     ``percentile_approx`` returns values that occur among the cells, with a
     rank error of at most ``1 / accuracy`` of their number.
     """
-    cells = counts.join(F.broadcast(categories.select("category").distinct()),
+    cells = counts.join(broadcast_if_small(categories.select("category").distinct()),
                         "category", "left_semi")
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     values = cells.agg(F.percentile_approx("incidents", qs, accuracy).alias("v"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from hypothesis import given, settings
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from quartier.operators import zones as zones_ops
 from quartier.sources.tables import Tables
-from quartier.operators.spatial import locate_points, point_in_zone_join, zone_tiles
+from quartier.operators.sizing import broadcast_if_small, measured_size
+from quartier.operators.spatial import (index_fits_broadcast, locate_points, point_in_zone_join,
+                                        zone_tiles)
 from quartier.schema import ZONES
 
 
@@ -129,3 +132,44 @@ def test_tiles_cover_each_zone_box(spark):
     # tile of zone 0, and zone 2 keeps its four inner tiles.
     assert {(z, x, y) for z, x, y in whole if z == 2} == {(2, 7, 3), (2, 7, 4), (2, 8, 3), (2, 8, 4)}
     assert all(z != 0 for z, _, _ in whole)
+
+
+def _polygon(n, cx=0.5, cy=0.5, r=0.4):
+    # A regular polygon of n vertices, closed.
+    ring = [[cx + r * math.cos(2 * math.pi * k / n), cy + r * math.sin(2 * math.pi * k / n)]
+            for k in range(n)]
+    return ring + [ring[0]]
+
+
+def test_index_broadcast_bounds_edges_not_only_tiles(spark):
+    small = _zones(spark, HAND_ZONES)
+    assert index_fits_broadcast(small, 1.0)
+    assert not index_fits_broadcast(small, 1.0, max_tiles=10)
+    # One tile, but thousands of edges in it: the byte bound refuses it.
+    dense = _zones(spark, [(0, [_polygon(4000)], None)])
+    assert index_fits_broadcast(dense, 10.0, max_tiles=1)
+    assert not index_fits_broadcast(dense, 10.0, max_tiles=1, max_bytes=100_000)
+
+
+def test_dense_polygon_matches_brute_force_both_strategies(spark):
+    ring = _polygon(1500)
+    zones = _zones(spark, [(7, [ring], None)])
+    pts = [(0.05 * i + 0.01, 0.05 * j + 0.02) for i in range(21) for j in range(21)]
+    expected = sorted(i for i, (x, y) in enumerate(pts) if _inside(x, y, [ring]))
+    for broadcast in (True, False):
+        got = sorted(r.row_id for r in
+                     point_in_zone_join(_points(spark, pts), zones, 0.1,
+                                        broadcast=broadcast).collect())
+        assert got == expected and got
+
+
+def test_broadcast_guard_measures_bytes(spark):
+    df = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "k int, v string")
+    rows, size = measured_size(df, 1000)
+    assert rows == 50 and size >= 50 * 100
+    assert measured_size(df, 10)[0] == 11
+    assert broadcast_if_small(df, max_rows=1000, max_bytes=1000) is df
+    assert broadcast_if_small(df, max_rows=10) is df
+    hinted = broadcast_if_small(df, max_rows=1000)
+    assert hinted is not df
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
