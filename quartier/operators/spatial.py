@@ -100,15 +100,30 @@ def index_fits_broadcast(zones: DataFrame, tile_size: float = DEFAULT_TILE_SIZE,
                          max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """True when the tile index of ``zones`` is proven small enough to broadcast.
 
-    Counts the index's tile rows and the nearby edges they carry, reading
-    at most ``max_tiles + 1`` rows, and bounds the bytes from both counts:
-    a zone with very many edges cannot pass on a small tile count alone.
+    The bytes are bounded from the tile rows and the nearby edges they
+    carry, so a zone with very many edges cannot pass on a small tile count
+    alone. First a cheap upper bound from the zone boxes (every tile of a
+    box, each with all of the zone's edges) is tried; only when it fails is
+    the index itself built and counted, reading at most ``max_tiles + 1``
+    rows.
     """
+    def fits(tiles, edges):
+        return tiles <= max_tiles and tiles * TILE_ROW_BYTES + edges * EDGE_BYTES <= max_bytes
+
+    shapes = _zone_shapes(zones)
+    nx = _tile(F.col("max_x"), tile_size) - _tile(F.col("min_x"), tile_size) + 1
+    ny = _tile(F.col("max_y"), tile_size) - _tile(F.col("min_y"), tile_size) + 1
+    box_tiles, box_edges = (shapes
+                            .agg(F.coalesce(F.sum(nx * ny), F.lit(0)),
+                                 F.coalesce(F.sum(nx * ny * F.size("edges")), F.lit(0)))
+                            .first())
+    if fits(box_tiles, box_edges):
+        return True
     near = F.when(F.col("near").isNotNull(), F.size("near")).otherwise(F.lit(0))
     tiles, edges = (zone_tiles(zones, tile_size).limit(max_tiles + 1)
                     .agg(F.count(F.lit(1)), F.coalesce(F.sum(near), F.lit(0)))
                     .first())
-    return tiles <= max_tiles and tiles * TILE_ROW_BYTES + edges * EDGE_BYTES <= max_bytes
+    return fits(tiles, edges)
 
 
 def zone_tiles(zones: DataFrame, tile_size: float = DEFAULT_TILE_SIZE) -> DataFrame:
