@@ -295,6 +295,12 @@ def multi_zone_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.multi_zone_points(t.incidents(), t.zones())
 
 
+def district_zone_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geolocated incidents reporting a district other than the usual one of their zone."""
+    t = Tables(spark, tables_dir)
+    return quality.district_zone_mismatch(t.incidents(), t.zones())
+
+
 def coordinate_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many incidents each coordinate problem keeps off the map."""
     return quality.coordinate_rejects(Tables(spark, tables_dir).incidents())

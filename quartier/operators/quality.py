@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartier.functions.geometry import MAX_LON, MIN_LAT, usable_point
 from quartier.functions.numbers import zero_fill
-from quartier.operators.spatial import DEFAULT_TILE_SIZE, ZONE_MEMBERSHIP_SQL, locate_points
+from quartier.operators.sizing import broadcast_if_small
+from quartier.operators.spatial import (DEFAULT_TILE_SIZE, ZONE_MEMBERSHIP_SQL, locate_points,
+                                        point_in_zone_join)
 
 # Reasons a point stays off the map, in the order they are tested.
 REJECT_REASONS = ["null", "nan", "out_of_area", "usable"]
@@ -63,6 +65,53 @@ def multi_zone_points(incidents: DataFrame, zones: DataFrame,
             .select("row_id", F.size("zone_ids").cast("int").alias("zone_count"), "zone_ids"))
 
 
+def zone_district_counts(located: DataFrame) -> DataFrame:
+    """Per zone and police district: rows, the zone's total and its usual district.
+
+    ``located`` has ``zone_id, district`` (one row per point and zone).
+    Returns ``zone_id, district, incidents, zone_incidents, usual_district,
+    usual_incidents`` over rows with a district; the usual district has the
+    most rows, ties going to the lowest number. Partial aggregation reduces
+    the rows before the shuffle, and the window then runs over one row per
+    zone and district, so a zone holding most of the rows is no hot task.
+    """
+    counts = (located.filter(F.col("district").isNotNull())
+              .groupBy("zone_id", "district").agg(F.count(F.lit(1)).alias("incidents")))
+    zone = Window.partitionBy("zone_id")
+    first = Window.partitionBy("zone_id").orderBy(F.desc("incidents"), "district")
+    return counts.select(
+        "zone_id", "district", "incidents",
+        F.sum("incidents").over(zone).alias("zone_incidents"),
+        F.first("district").over(first).alias("usual_district"),
+        F.first("incidents").over(first).alias("usual_incidents"))
+
+
+def district_zone_mismatch(incidents: DataFrame, zones: DataFrame,
+                           tile_size: float = DEFAULT_TILE_SIZE) -> DataFrame:
+    """Located incidents whose police district is not the usual one of their zone.
+
+    A zone's usual district is the one most of its geolocated incidents
+    report; a row reporting another district points at a geocoding or
+    district-coding error, or at a zone straddling a district border (the
+    shares tell which). Returns ``row_id, zone_id, district, usual_district,
+    district_share, usual_share``, shares being fractions of the zone's rows
+    with a district. A point in two zones is checked against each.
+
+    The spatial join runs twice (once for the counts, once for the rows)
+    rather than keeping every located row, and the per-zone-district table,
+    bounded by zones times districts, is broadcast when proven small.
+    """
+    def located():
+        rows = incidents.filter(usable_point() & F.col("district").isNotNull())
+        return point_in_zone_join(rows, zones, tile_size).select("row_id", "zone_id", "district")
+
+    stats = zone_district_counts(located()).filter(F.col("district") != F.col("usual_district"))
+    return (located().join(broadcast_if_small(stats), ["zone_id", "district"], "inner")
+            .select("row_id", "zone_id", "district", "usual_district",
+                    (F.col("incidents") / F.col("zone_incidents")).alias("district_share"),
+                    (F.col("usual_incidents") / F.col("zone_incidents")).alias("usual_share")))
+
+
 # Reference SQL (DuckDB) of the data checks.
 COORDINATE_REJECTS_SQL = """
 WITH reasons AS (
@@ -93,3 +142,16 @@ MULTI_ZONE_POINTS_SQL = f"""WITH {ZONE_MEMBERSHIP_SQL}
 SELECT row_id, CAST(count(*) AS INTEGER) AS zone_count, list_sort(list(zone_id)) AS zone_ids
 FROM membership GROUP BY row_id HAVING count(*) >= 2
 """
+
+DISTRICT_ZONE_MISMATCH_SQL = f"""WITH {ZONE_MEMBERSHIP_SQL},
+located AS (SELECT row_id, zone_id, district FROM matched WHERE district IS NOT NULL),
+zd AS (SELECT zone_id, district, count(*) AS n FROM located GROUP BY zone_id, district),
+ranked AS (SELECT *, sum(n) OVER (PARTITION BY zone_id) AS total,
+                  row_number() OVER (PARTITION BY zone_id ORDER BY n DESC, district) AS r
+           FROM zd),
+usual AS (SELECT zone_id, district AS usual_district, n AS usual_n, total FROM ranked WHERE r = 1)
+SELECT l.row_id, l.zone_id, l.district, u.usual_district,
+       zd.n / u.total AS district_share, u.usual_n / u.total AS usual_share
+FROM located l JOIN zd USING (zone_id, district) JOIN usual u USING (zone_id)
+WHERE l.district <> u.usual_district
+"""

@@ -44,6 +44,7 @@ CASES = {
     "zone_shift_share": (jobs.zone_shift_share, zones.ZONE_SHIFT_SHARE_SQL),
     "points_outside_zones": (jobs.points_outside_zones, quality.POINTS_OUTSIDE_ZONES_SQL),
     "multi_zone_points": (jobs.multi_zone_points, quality.MULTI_ZONE_POINTS_SQL),
+    "district_zone_mismatch": (jobs.district_zone_mismatch, quality.DISTRICT_ZONE_MISMATCH_SQL),
     "coordinate_rejects": (jobs.coordinate_rejects, quality.COORDINATE_REJECTS_SQL),
     "repeated_incident_rows": (jobs.repeated_incident_rows, quality.REPEATED_INCIDENT_ROWS_SQL),
     "change_window_bounds": (jobs.change_window_bounds, changes.CHANGE_WINDOW_BOUNDS_SQL),

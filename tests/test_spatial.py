@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from quartier.operators import quality
 from quartier.operators import zones as zones_ops
 from quartier.sources.tables import Tables
 from quartier.operators.sizing import broadcast_if_small, measured_size
@@ -173,3 +174,27 @@ def test_broadcast_guard_measures_bytes(spark):
     hinted = broadcast_if_small(df, max_rows=1000)
     assert hinted is not df
     assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_district_mismatch_hand_cases(spark):
+    # The hand zones and points moved into the service area (usable points only).
+    dx, dy = -80.0, 50.0
+    zones = _zones(spark, [(z, [[[x + dx, y + dy] for x, y in ring] for ring in rings], p)
+                           for z, rings, p in HAND_ZONES])
+    rows = [
+        # zone 0: a tie between districts 2 and 1 goes to 1
+        (1, 3.0, 3.0, 2), (2, 3.5, 3.5, 1),
+        # zone 1 only: mostly district 5
+        (3, 5.0, 1.0, 5), (4, 5.5, 1.0, 5), (5, 5.0, 1.5, 3), (6, 5.5, 1.5, None),
+        # zones 1 and 2 (overlap); zone 2 otherwise district 9
+        (7, 7.0, 3.0, 5), (8, 9.0, 5.0, 9), (9, 9.5, 5.0, 9),
+        # on a shared edge: in no zone
+        (10, 4.0, 1.0, 7),
+    ]
+    incidents = spark.createDataFrame(
+        [(i, "c", None, None, d, x + dx, y + dy) for i, x, y, d in rows],
+        "row_id long, category string, event_date date, shift string, district int, "
+        "lon double, lat double")
+    got = sorted(tuple(r) for r in quality.district_zone_mismatch(incidents, zones, 1.0).collect())
+    assert got == [(1, 0, 2, 1, 0.5, 0.5), (5, 1, 3, 5, 0.25, 0.75),
+                   (7, 2, 5, 9, 1 / 3, 2 / 3)]
