@@ -487,6 +487,14 @@ def stream_zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents_stream.stream_zone_counts(stream, t.zones(), out)
 
 
+def stream_zone_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone heat map of every zone and category, kept up to date as rows stream in."""
+    t = Tables(spark, tables_dir)
+    out = output_dir(spark, "stream_zone_heatmap", tables_dir)
+    stream = incidents_stream.incident_stream(spark, t.path("crime_reports"))
+    return incidents_stream.stream_zone_heatmap(stream, t.zones(), out)
+
+
 def stream_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly counts per category kept up to date, late rows included."""
     t = Tables(spark, tables_dir)

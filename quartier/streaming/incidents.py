@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from quartier import schema
 from quartier.operators.spatial import DEFAULT_TILE_SIZE
-from quartier.operators.zones import matched_rows
+from quartier.operators.zones import matched_rows, zone_heatmap
 from quartier.streaming.updates import UpdateLog, run_until_caught_up, source_pattern
 
 log = logging.getLogger(__name__)
@@ -69,6 +69,17 @@ def stream_zone_counts(stream: DataFrame, zones: DataFrame, out_dir: str,
     return sink.current(stream.sparkSession)
 
 
+def stream_zone_heatmap(stream: DataFrame, zones: DataFrame, out_dir: str,
+                        tile_size: float = DEFAULT_TILE_SIZE) -> DataFrame:
+    """The zone heat map over all rows streamed so far, dense over zones and categories.
+
+    Brings the running zone and category counts up to date, then lays them
+    over every zone and every category seen so far (0 where a cell has no
+    row yet), so a live map always has a value for every cell.
+    """
+    return zone_heatmap(zones, stream_zone_counts(stream, zones, out_dir, tile_size))
+
+
 def stream_monthly_counts(stream: DataFrame, out_dir: str) -> DataFrame:
     """Keep counts per category and calendar month up to date, late rows included."""
     counts = (stream.filter(F.col("category").isNotNull() & F.col("event_date").isNotNull())

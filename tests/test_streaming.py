@@ -63,6 +63,22 @@ def test_zone_and_month_counts_survive_restarts(spark, small_dir, scratch):
     assert _rows(month_counts) == _rows(batch_months)
 
 
+def test_stream_heatmap_is_dense_and_equals_batch(spark, small_dir, scratch):
+    t = Tables(spark, small_dir)
+    parts = _split(t.incidents(), "row_id", 2, os.path.join(scratch, "parts"))
+    landing_dir, out = os.path.join(scratch, "landing"), os.path.join(scratch, "heat")
+    for upto in (1, 2):
+        _land(parts, landing_dir, upto)
+        stream = stream_jobs.incident_stream(spark, landing_dir, max_files_per_trigger=1)
+        heat = stream_jobs.stream_zone_heatmap(stream, t.zones(), out)
+        rows = heat.collect()
+        cats = {r.category for r in rows}
+        assert len(rows) == t.zones().count() * len(cats)
+    batch = jobs.zone_heatmap(spark, small_dir)
+    assert _rows(heat.select("zone_id", "category", "incidents")) == \
+        _rows(batch.select("zone_id", "category", "incidents"))
+
+
 def test_category_alerts_once_per_category(spark, small_dir, scratch, caplog):
     t = Tables(spark, small_dir)
     parts = _split(t.incidents(), "row_id", 3, os.path.join(scratch, "parts"))
