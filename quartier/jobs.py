@@ -365,7 +365,7 @@ def zone_change_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = report.change_features(changes.change_map(t.zones(), flagged), t.labels())
     out = output_dir(spark, "zone_change_features", tables_dir)
     write_json_lines(features, out, "feature", ["lang"])
-    return (read_json_lines(spark, out, "feature")
+    return (read_json_lines(spark, out, "feature", ["lang"])
             .select("lang", F.get_json_object("feature", "$.id").cast("bigint").alias("zone_id"),
                     "feature"))
 
@@ -407,7 +407,7 @@ def zone_geojson_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = report.zone_features(t.zones(), _zone_counts(t, reused=True), t.labels())
     out = output_dir(spark, "zone_geojson_export", tables_dir)
     write_json_lines(features, out, "feature", ["lang"])
-    return (read_json_lines(spark, out, "feature")
+    return (read_json_lines(spark, out, "feature", ["lang"])
             .select("lang", F.get_json_object("feature", "$.id").cast("bigint").alias("zone_id"),
                     "feature"))
 
@@ -418,7 +418,8 @@ def report_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     products = report.build_report(t.incidents(), t.zones(), t.labels())
     out = output_dir(spark, "report_json_export", tables_dir)
     write_json_lines(products["charts"], out, "payload", ["lang", "product"])
-    return read_json_lines(spark, out, "payload").select("lang", "product", "payload")
+    return (read_json_lines(spark, out, "payload", ["lang", "product"])
+            .select("lang", "product", "payload"))
 
 
 def bilingual_report(spark: SparkSession, tables_dir: str) -> DataFrame:

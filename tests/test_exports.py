@@ -9,6 +9,7 @@ from helpers import duckdb_rows
 from quartier import jobs
 from quartier.operators import zones
 from quartier.session import output_dir
+from quartier.sources.sinks import read_json_lines, write_json_lines
 
 
 def test_geojson_features(spark, small_dir):
@@ -80,3 +81,15 @@ def test_change_features(spark, medium_dir):
         assert feature["id"] == str(r.zone_id) and feature["geometry"]["type"] == "Polygon"
         got[(r.lang, r.zone_id)] = {k: round(v, 9) for k, v in feature["properties"].items()}
     assert got == want and got
+
+
+def test_json_lines_round_trip_keeps_columns_when_empty(spark, scratch):
+    rows = [("fr", "a", '{"x": 1}'), ("en", "b", '{"x": 2}')]
+    df = spark.createDataFrame(rows, "lang string, product string, payload string")
+    for name, data in (("full", df), ("empty", df.limit(0))):
+        path = os.path.join(scratch, name)
+        write_json_lines(data, path, "payload", ["lang", "product"])
+        back = read_json_lines(spark, path, "payload", ["lang", "product"])
+        assert sorted(back.columns) == ["lang", "payload", "product"]
+        assert sorted(tuple(r) for r in back.select("lang", "product", "payload").collect()) \
+            == sorted(tuple(r) for r in data.collect())
