@@ -51,8 +51,8 @@ def text_chunks(column: pa.Array, most: int = CHUNK_BYTES
         row = end
 
 
-def _weights(n: int) -> tuple[np.ndarray, np.ndarray]:
-    # Powers of an odd base and of its inverse modulo 2^64.
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd base and of its inverse modulo 2^64, at least ``n`` of them."""
     global _powers
     if len(_powers[0]) < n:
         n = max(n, CHUNK_BYTES)
@@ -78,10 +78,10 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     before[1:] |= space[:-1]
     after[:-1] |= space[1:]
     starts, ends = np.flatnonzero(~space & before), np.flatnonzero(~space & after)
-    powers, inverse = _weights(n)
+    up, down = powers(n)
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_values[data] * powers[:n], out=total[1:])
-    hashes = mixed((total[ends + 1] - total[starts]) * inverse[starts])
+    np.cumsum(_values[data] * up[:n], out=total[1:])
+    hashes = mixed((total[ends + 1] - total[starts]) * down[starts])
     return hashes, np.searchsorted(starts, offsets)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartier.llm import decontaminate, mixing, neardup, privacy, quality, tokens, toxicity, warc
+from quartier.llm import decontaminate, mixing, neardup, privacy, quality, repeats, tokens, toxicity, warc
 from quartier.sources.tables import table_path
 
 # The tokenizer of the token files, and the id that closes a document.
@@ -65,6 +65,11 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "distance", "kept")
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages that stand earlier in the corpus."""
+    return repeats.remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")
+
+
 def token_digests(docs: DataFrame) -> DataFrame:
     """Write ``docs`` to token files and sum up each document read back from them."""
     files = tokens.write_token_files(docs, tokens.default_tokenizer(TOKENIZER), END_ID)

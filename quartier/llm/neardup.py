@@ -17,10 +17,12 @@ everything that links connect.
 
 Equal sets are one node from the start. In each bucket the members are first
 compared with a few leaders, which connects most of a large group in one
-step. Then only pairs of a bucket that are still in different groups are
-left; they are compared by sketch in blocks of bounded size, and those that
-may reach the threshold are confirmed on the full sets. So no bucket is
-gathered in one task and no link between groups is lost to a cap.
+step. What is left are groups that may still belong together. Sketches,
+compared within buckets in blocks of bounded size, tell which groups come near
+each other; the documents of such groups then meet once, again in blocks, and
+are compared on their full sets. Both steps return no more links than join
+groups, so no bucket is gathered in one task, no list of all pairs is made, and
+no link between groups is lost to a cap.
 """
 
 from __future__ import annotations
@@ -40,8 +42,9 @@ BINS = 128
 ROWS_PER_BAND = 4
 # Orders in which a bucket's leader is chosen; more leaders connect more at once.
 LEADER_ORDERS = 4
-# Members of a bucket compared with each other in one block.
+# Members compared with each other in one block: by sketch, and by their texts.
 BLOCK = 1024
+TEXT_BLOCK = 256
 # A pair is confirmed on its full sets unless its sketches' share of equal
 # bins is this far below the threshold (about four standard deviations).
 SKETCH_MARGIN = 0.15
@@ -129,47 +132,73 @@ def _alike(least: float):
     return rows
 
 
-def _bucket_pairs(least: float):
-    """Pairs of one block that may reach the threshold but are in different groups.
+def _blocks(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[list[tuple]]:
+    """Rows of one block after another; rows come sorted by block."""
+    block, at = [], None
+    for batch in batches:
+        keys = zip(*(batch.column(k).to_pylist() for k in ("key", "i", "j")), strict=True)
+        values = zip(*(batch.column(k).to_pylist() for k in columns), strict=True)
+        for key, value in zip(keys, values, strict=True):
+            if key != at:
+                if len(block) > 1:
+                    yield block
+                block, at = [], key
+            block.append(value)
+    if len(block) > 1:
+        yield block
 
-    Rows come sorted by block; a block has at most about twice ``BLOCK`` rows.
+
+def _joins(least: float, size: int | None = None, threshold: float = 0.0):
+    """Links that join different groups within a block.
+
+    By sketch alone they are pairs of groups that come near each other; with
+    ``size``, pairs of documents confirmed on the full sets of their texts.
     """
-    def pairs(block: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-        part, node, group = (np.array([r[k] for r in block], np.int64) for k in (0, 1, 2))
+    columns = ["part", "node", "component", "bins"] + ["text"] * (size is not None)
+    percent = round(100 * threshold)
+
+    def found(block: list[tuple]) -> Iterator[tuple[int, int]]:
+        part, node, component = (np.array([r[k] for r in block], np.int64) for k in (0, 1, 2))
         bins = np.frombuffer(b"".join(r[3] for r in block), np.uint8).reshape(-1, BINS)
-        found = []
+        group = component.copy()
+        sets: dict[int, np.ndarray] = {}
+
+        def items(i: int) -> np.ndarray:
+            if i not in sets:
+                _, data, offsets = next(text_chunks(pa.array([block[i][4]], pa.string())))
+                sets[i] = next(iter(shingle_sets(data, offsets, size)))
+            return sets[i]
+
         for i in range(len(block)):
-            other = np.flatnonzero((group != group[i]) & (node > node[i])
-                                   if part[0] == part[-1] else
-                                   (group != group[i]) & (part > part[i]))
-            near = other[(bins[other] == bins[i]).mean(axis=1) >= least]
-            found.append((np.full(len(near), node[i]), node[near]))
-        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-        return np.minimum(a, b), np.maximum(a, b)
+            other = np.flatnonzero((group != group[i]) & ((part > part[i]) | (part[0] == part[-1]) & (node > node[i])))
+            for j in other[(bins[other] == bins[i]).mean(axis=1) >= least].tolist():
+                if group[i] == group[j]:
+                    continue
+                if size is None:
+                    yield int(component[i]), int(component[j])
+                else:
+                    a, b = items(i), items(j)
+                    both = len(np.intersect1d(a, b, assume_unique=True))
+                    if 100 * both < percent * (len(a) + len(b) - both):
+                        continue
+                    yield int(node[i]), int(node[j])
+                group[group == group[j]] = group[i]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, at = [], None
-        for batch in batches:
-            out = []
-            keys = zip(*(batch.column(k).to_pylist() for k in ("bucket", "i", "j")), strict=True)
-            values = zip(*(batch.column(k).to_pylist() for k in ("part", "node", "component", "bins")),
-                         strict=True)
-            for key, value in zip(keys, values, strict=True):
-                if key != at:
-                    if len(block) > 1:
-                        out.append(pairs(block))
-                    block, at = [], key
-                block.append(value)
-            if out:
-                yield _pair_batch(out)
-        if len(block) > 1:
-            yield _pair_batch([pairs(block)])
+        for block in _blocks(batches, columns):
+            a, b = zip(*links, strict=True) if (links := list(found(block))) else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
     return rows
 
 
-def _pair_batch(found: list) -> pa.RecordBatch:
-    a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+def _in_blocks(members: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+    """Deal the members of every key (``key, n``) out so that any two of them meet in a block."""
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    return (members.join(keys.select("key", F.ceil(F.col("n") / size).cast("int").alias("parts")), "key")
+            .withColumn("part", part)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("i", F.least("part", "other")).withColumn("j", F.greatest("part", "other"))
+            .drop("other", "parts").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "part"))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.75, size: int = 5) -> DataFrame:
@@ -212,25 +241,20 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, size: int = 5) ->
     links = stored(_links(tested, texts, size, threshold), "neardup-links")
     groups = connected_components(links)
 
-    # Of each bucket that still holds several groups, compare what is not in one group.
+    # Which groups that share a bucket come near each other?
     grouped = stored(sets.join(groups, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"), "bands", "bins"), "neardup-groups")
-    members = grouped.select("node", "component", "bins", F.explode("bands").alias("bucket"))
-    open_buckets = (members.groupBy("bucket")
-                    .agg(F.count("*").alias("n"), F.min("component").alias("low"),
-                         F.max("component").alias("high"))
-                    .filter("low < high")
-                    .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")))
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    blocks = (members.join(open_buckets, "bucket").withColumn("part", part)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("bucket", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
-                      "part", "node", "component", "bins"))
-    rest = (blocks.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j", "part")
-            .mapInArrow(_bucket_pairs(least), "a long, b long").distinct()
-            .join(tested, ["a", "b"], "left_anti"))
-    rest = stored(rest, "neardup-rest")
-    more = _links(rest, _texts(docs, rest), size, threshold)
+    members = grouped.select("node", "component", "bins", F.explode("bands").alias("key"))
+    open_buckets = (members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"),
+                                               F.max("component").alias("high")).filter("low < high"))
+    near = stored(_in_blocks(members, open_buckets, BLOCK).mapInArrow(_joins(least), "a long, b long").distinct(),
+                  "neardup-near")
+    # Their documents meet once and are compared on the full sets.
+    clusters = connected_components(near).select(F.col("node").alias("component"), F.col("component").alias("key"))
+    members = stored(grouped.join(clusters, "component").select("key", "node", "component", "bins"), "neardup-open")
+    texts = with_ids(docs, members.select("node")).distinct().withColumnRenamed("doc_id", "node")
+    more = (_in_blocks(members.join(texts, "node"), members.groupBy("key").agg(F.count("*").alias("n")), TEXT_BLOCK)
+            .mapInArrow(_joins(least, size, threshold), "a long, b long"))
     groups = connected_components(links.union(stored(more, "neardup-links")))
 
     return (rows.select("doc_id", "n_shingles", "set_a", "set_b")

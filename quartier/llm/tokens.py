@@ -32,8 +32,9 @@ ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 # Stands for a null document id in a file.
 NO_ID = -(1 << 63)
 
-# Words whose ids a task remembers; reaching it, it starts afresh.
-CACHED_WORDS = 500_000
+# Words whose ids a worker remembers; reaching twice as many, it forgets those
+# that it has not met lately.
+CACHED_WORDS = 400_000
 # Stands between words that are encoded in one call.
 _MARK = "|"
 
@@ -46,24 +47,30 @@ class Encoder:
     """Encodes whole texts with a tokenizer file, as little-endian 32-bit ids.
 
     For a tokenizer that drops white space, each word's ids do not depend on
-    its neighbours; then words are encoded once and looked up after that.
-    Any other tokenizer gets the texts as they are.
+    its neighbours; then words are encoded once and looked up after that. If
+    it also ignores case and sets punctuation apart, ``The`` and ``the.`` are
+    made from the ids of ``the``. Any other tokenizer gets the texts as they
+    are.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         parts = [self._ids(w) for w in ("ab", "cd", "ef.", _MARK)]
         self.by_word = self._ids(f" ab  cd\nef. {_MARK} ") == b"".join(parts) and len(parts[-1]) == 4
         self.mark = int.from_bytes(parts[-1][:4], "little")
+        self.stops = {c: self._ids(c) for c in ".,"}
+        self.by_stem = self.by_word and all(
+            self._ids(f"Ab{c} \u00c9t\u00e9{c}") == self._ids("ab") + i + self._ids("\u00e9t\u00e9") + i
+            for c, i in self.stops.items())
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if _MARK not in w]
-        for start in range(0, len(plain), 2000):
-            some = plain[start:start + 2000]
+    def _encode(self, words: list[str]) -> None:
+        for start in range(0, len(words), 2000):
+            some = words[start:start + 2000]
             joined = f" {_MARK} ".join(some)
             batch = self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)
             ids = np.array(batch[0].ids, "<u4")
@@ -72,27 +79,38 @@ class Encoder:
             for word, end in zip(some, ends.tolist(), strict=True):
                 self.known[word] = data[at:end]
                 at = end + 4
-        self.known.update((w, self._ids(w)) for w in words if _MARK in w)
 
-    def encode(self, text: str) -> bytes:
+    def _recall(self, words: set[str]) -> set[str]:
+        # Of new words those that an older generation does not hold either.
+        for word in words & self.older.keys():
+            self.known[word] = self.older[word]
+        return words - self.older.keys()
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.older = {}, self.known
+        words = self._recall(words - self.known.keys())
+        marked = {w for w in words if _MARK in w}
+        self.known.update((w, self._ids(w)) for w in marked)
+        made = {}
+        if self.by_stem:
+            for word in words - marked:
+                stem = word[:-1] if word[-1:] in self.stops else word
+                # The final sigma is the one letter whose lower case depends on its place.
+                if stem.isalpha() and "\u03a3" not in stem and (low := stem.lower()) != word:
+                    made[word] = low
+        stems = (words - marked - made.keys()) | set(made.values())
+        self._encode(list(self._recall(stems - self.known.keys())))
+        for word, low in made.items():
+            self.known[word] = self.known[low] + self.stops.get(word[-1], b"")
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
         if not self.by_word:
-            return self._ids(text)
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            self._learn(list(set(words) - self.known.keys()))
-            return b"".join(map(self.known.__getitem__, words))
-
-    def prepare(self, texts: list[str]) -> None:
-        """Encode the new words of several texts together."""
-        if self.by_word:
-            words = set(" ".join(texts).replace("\n", " ").split(" "))
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            self._learn(list(words - self.known.keys()))
+            return [self._ids(t) for t in texts]
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        self._learn(set().union(*split))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 _encoders: dict[str, Encoder] = {}
@@ -185,14 +203,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
         with new_file(path) as out:
             writer = FileWriter(out)
             while batch is not None:
-                for start in range(0, len(batch), 1000):
-                    part = batch.slice(start, 1000)
+                for start in range(0, len(batch), 500):
+                    part = batch.slice(start, 500)
                     texts = part.column("text").to_pylist()
-                    encoder.prepare(texts)
-                    for doc_id, text in zip(part.column("doc_id").to_pylist(), texts, strict=True):
-                        ids = encoder.encode(text) + end
-                        tokens += len(ids) // 4
-                        writer.add(doc_id, ids)
+                    for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
+                        tokens += len(ids) // 4 + 1
+                        writer.add(doc_id, ids + end)
                 batch = next(batches, None)
             writer.close()
         yield pa.RecordBatch.from_pylist([{"path": path, "shard": shard, "n_documents": len(writer.ids),
