@@ -40,10 +40,10 @@ def ring_edges(rings: Column | str = "rings") -> Column:
         idx = F.sequence(F.lit(1), F.greatest(F.size(ring) - 1, F.lit(1)))
         return F.filter(
             F.transform(idx, lambda i: F.struct(
-                F.element_at(F.element_at(ring, i), 1).alias("x1"),
-                F.element_at(F.element_at(ring, i), 2).alias("y1"),
-                F.element_at(F.element_at(ring, i + 1), 1).alias("x2"),
-                F.element_at(F.element_at(ring, i + 1), 2).alias("y2"))),
+                F.get(F.get(ring, i - 1), F.lit(0)).alias("x1"),
+                F.get(F.get(ring, i - 1), F.lit(1)).alias("y1"),
+                F.get(F.get(ring, i), F.lit(0)).alias("x2"),
+                F.get(F.get(ring, i), F.lit(1)).alias("y2"))),
             lambda e: e["x2"].isNotNull())
 
     return F.flatten(F.transform(rings, edges_of))
@@ -51,9 +51,9 @@ def ring_edges(rings: Column | str = "rings") -> Column:
 
 def outer_bounds(rings: Column | str = "rings") -> Column:
     """``struct<min_x, min_y, max_x, max_y>`` of the outer ring."""
-    outer = F.element_at(_col(rings), 1)
-    xs = F.transform(outer, lambda p: F.element_at(p, 1))
-    ys = F.transform(outer, lambda p: F.element_at(p, 2))
+    outer = F.get(_col(rings), F.lit(0))
+    xs = F.transform(outer, lambda p: F.get(p, F.lit(0)))
+    ys = F.transform(outer, lambda p: F.get(p, F.lit(1)))
     return F.struct(F.array_min(xs).alias("min_x"), F.array_min(ys).alias("min_y"),
                     F.array_max(xs).alias("max_x"), F.array_max(ys).alias("max_y"))
 

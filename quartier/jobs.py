@@ -19,7 +19,7 @@ from quartier.operators import changes, counts, filters, labels as lbl, quality,
 from quartier.operators import shifts as shf
 from quartier.operators import zones as zn
 from quartier.operators.spatial import DEFAULT_TILE_SIZE, point_in_zone_join as _pip
-from quartier.functions.geometry import outer_bounds, usable_point, valid_rings
+from quartier.functions.geometry import MAX_LON, MIN_LAT, outer_bounds, usable_point, valid_rings
 from quartier.plans import charts, report
 from quartier.session import materialize, output_dir
 from quartier.sources import feed
@@ -151,9 +151,10 @@ def category_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- row filters ----------------------------------------------------------------
 
-def valid_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incidents whose coordinates are usable for the map."""
-    return filters.valid_coordinates(Tables(spark, tables_dir).incidents())
+def valid_coordinates(spark: SparkSession, tables_dir: str, min_lat: float = MIN_LAT,
+                      max_lon: float = MAX_LON) -> DataFrame:
+    """Incidents whose coordinates are usable for the map: north of one bound, west of the other."""
+    return filters.valid_coordinates(Tables(spark, tables_dir).incidents(), min_lat, max_lon)
 
 
 def complete_months(spark: SparkSession, tables_dir: str) -> DataFrame:

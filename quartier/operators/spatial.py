@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartier.functions.geometry import (odd_crossings, on_boundary, outer_bounds, ring_edges,
-                                         strictly_inside)
+                                         strictly_inside, valid_rings)
 from quartier.sqlref import USABLE_POINT
 
 # Side of a square tile in coordinate units (degrees); about one zone wide
@@ -42,6 +42,10 @@ MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 # Upper estimates of a tile row's fixed columns and of one edge in a row.
 TILE_ROW_BYTES = 256
 EDGE_BYTES = 48
+# How often the tile size may be doubled for large zones, and the tiles per
+# zone to aim for when there are too many zones to broadcast.
+TILE_DOUBLINGS = 20
+TILES_PER_ZONE = 16
 
 
 def _tile(v, tile_size: float):
@@ -50,7 +54,7 @@ def _tile(v, tile_size: float):
 
 def _zone_shapes(zones: DataFrame) -> DataFrame:
     # zone_id, outer bounding box and all edges of zones with a usable outer ring.
-    return (zones
+    return (zones.filter(valid_rings("rings"))
             .select("zone_id", outer_bounds("rings").alias("b"), ring_edges("rings").alias("edges"))
             .select("zone_id", "b.*", "edges")
             .filter(F.col("min_x").isNotNull() & F.col("max_y").isNotNull()
@@ -58,24 +62,6 @@ def _zone_shapes(zones: DataFrame) -> DataFrame:
                     & ~F.isnan("min_y") & ~F.isnan("max_y")))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the available cores when the input is a few files.
-
-    A large table arrives as many more files (and file splits) than there
-    are cores and is left as it is. An input of fewer files than cores may
-    be a few big row groups that one task each would read, so it is
-    redistributed round-robin and the per-point geometry runs on every core.
-    The decision uses the scan's file list only, so nothing is computed for
-    it. Streams are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _touches_box(e, x0, y0, x1, y1):
     # True when the edge meets the closed box: their extents overlap and the
     # box's corners are not all strictly on one side of the edge's line
@@ -95,35 +81,37 @@ def _touches_box(e, x0, y0, x1, y1):
     return overlap & ~(all_left | all_right)
 
 
-def index_fits_broadcast(zones: DataFrame, tile_size: float = DEFAULT_TILE_SIZE,
-                         max_tiles: int = MAX_BROADCAST_TILES,
-                         max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """True when the tile index of ``zones`` is proven small enough to broadcast.
+def index_plan(zones: DataFrame, tile_size: float = DEFAULT_TILE_SIZE,
+               max_tiles: int = MAX_BROADCAST_TILES,
+               max_bytes: int = MAX_BROADCAST_BYTES) -> tuple[float, bool]:
+    """The tile size for ``zones``, and whether their index is proven small enough to broadcast.
 
-    The bytes are bounded from the tile rows and the nearby edges they
-    carry, so a zone with very many edges cannot pass on a small tile count
-    alone. First a cheap upper bound from the zone boxes (every tile of a
-    box, each with all of the zone's edges) is tried; only when it fails is
-    the index itself built and counted, reading at most ``max_tiles + 1``
-    rows.
+    ``tile_size`` is doubled until the zones' boxes touch few enough tiles,
+    so a few very large zones cannot blow the index up. Tiles and the edges
+    they may carry are bounded from the boxes alone, in one pass over the
+    zones; the index itself is not built for it.
     """
-    def fits(tiles, edges):
-        return tiles <= max_tiles and tiles * TILE_ROW_BYTES + edges * EDGE_BYTES <= max_bytes
-
-    shapes = _zone_shapes(zones)
-    nx = _tile(F.col("max_x"), tile_size) - _tile(F.col("min_x"), tile_size) + 1
-    ny = _tile(F.col("max_y"), tile_size) - _tile(F.col("min_y"), tile_size) + 1
-    box_tiles, box_edges = (shapes
-                            .agg(F.coalesce(F.sum(nx * ny), F.lit(0)),
-                                 F.coalesce(F.sum(nx * ny * F.size("edges")), F.lit(0)))
-                            .first())
-    if fits(box_tiles, box_edges):
-        return True
-    near = F.when(F.col("near").isNotNull(), F.size("near")).otherwise(F.lit(0))
-    tiles, edges = (zone_tiles(zones, tile_size).limit(max_tiles + 1)
-                    .agg(F.count(F.lit(1)), F.coalesce(F.sum(near), F.lit(0)))
-                    .first())
-    return fits(tiles, edges)
+    sizes = [tile_size * 2 ** k for k in range(TILE_DOUBLINGS)]
+
+    def tiles(size):
+        return ((_tile(F.col("max_x"), size) - _tile(F.col("min_x"), size) + 1)
+                * (_tile(F.col("max_y"), size) - _tile(F.col("min_y"), size) + 1))
+
+    sums = [F.coalesce(F.sum(n), F.lit(0)) for size in sizes
+            for n in (tiles(size), tiles(size) * F.size("edges"))]
+    count, *bounds = _zone_shapes(zones).agg(F.count(F.lit(1)), *sums).first()
+    for size, n, edges in zip(sizes, bounds[::2], bounds[1::2]):
+        if n <= max_tiles and n * TILE_ROW_BYTES + edges * EDGE_BYTES <= max_bytes:
+            return size, True
+    # Too many zones to broadcast: a few tiles for each on average.
+    few = (size for size, n in zip(sizes, bounds[::2]) if n <= TILES_PER_ZONE * count)
+    return next(few, sizes[-1]), False
+
+
+def _joinable(index: DataFrame, small: bool) -> DataFrame:
+    # A refused broadcast is binding: the planner's own estimate ignores how
+    # much the index grows. A sort-merge join lets hot tiles be split.
+    return F.broadcast(index) if small else index.hint("merge")
 
 
 def zone_tiles(zones: DataFrame, tile_size: float = DEFAULT_TILE_SIZE) -> DataFrame:
@@ -232,15 +220,12 @@ def locate_points(points: DataFrame, zones: DataFrame,
     Rows keep all their columns; a point in no zone, or with a null or NaN
     coordinate, gets an empty array. Callers choose which points are usable
     (see ``usable_point``) before locating them. ``broadcast`` forces the join strategy; by default the
-    index is broadcast when ``index_fits_broadcast`` proves it small.
+    index is broadcast when ``index_plan`` proves it small.
     """
-    if broadcast is None:
-        broadcast = index_fits_broadcast(zones, tile_size)
-    index = zone_index(zones, tile_size)
-    if broadcast:
-        index = F.broadcast(index)
+    tile_size, small = index_plan(zones, tile_size)
+    index = _joinable(zone_index(zones, tile_size), small if broadcast is None else broadcast)
     x, y = F.col(lon), F.col(lat)
-    keyed = _keyed(spread(points), tile_size, lon, lat)
+    keyed = _keyed(points, tile_size, lon, lat)
     joined = keyed.join(index, (keyed["_tx"] == index["tx"]) & (keyed["_ty"] == index["ty"]),
                         "left")
     inside = F.filter(F.coalesce(F.col("candidates"), F.array()), lambda c: _contains(
@@ -260,13 +245,10 @@ def point_in_zone_join(points: DataFrame, zones: DataFrame,
     once, and in the other tiles the bounding-box test runs first and only
     its survivors run the edge test.
     """
-    if broadcast is None:
-        broadcast = index_fits_broadcast(zones, tile_size)
-    tiles = zone_tiles(zones, tile_size).drop("near")
-    if broadcast:
-        tiles = F.broadcast(tiles)
+    tile_size, small = index_plan(zones, tile_size)
+    tiles = _joinable(zone_tiles(zones, tile_size).drop("near"), small if broadcast is None else broadcast)
     x, y = F.col(lon), F.col(lat)
-    keyed = _keyed(spread(points), tile_size, lon, lat)
+    keyed = _keyed(points, tile_size, lon, lat)
     joined = keyed.join(tiles, (keyed["_tx"] == tiles["tx"]) & (keyed["_ty"] == tiles["ty"]))
     inside = _tile_contains(x, y)
     return joined.filter(inside).drop(*[c for c in tiles.columns if c != "zone_id"], "_tx", "_ty")
@@ -283,7 +265,7 @@ def explode_zones(located: DataFrame) -> DataFrame:
             .drop("zone_ids"))
 
 
-__all__ = ["DEFAULT_TILE_SIZE", "index_fits_broadcast", "zone_tiles", "zone_index", "spread",
+__all__ = ["DEFAULT_TILE_SIZE", "index_plan", "zone_tiles", "zone_index",
            "locate_points", "point_in_zone_join", "explode_zones",
            "on_boundary", "strictly_inside"]
 

@@ -124,15 +124,16 @@ def zone_shift_share(matched: DataFrame, shifts: list[str] = SHIFTS) -> DataFram
                        percent("incidents", total).alias("share"))
 
 
-def distinct_locations(matched: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def distinct_locations(matched: DataFrame, log_registers: int = 14) -> DataFrame:
     """Per zone: exact matched rows and approximate distinct ``(lon, lat)`` points.
 
-    Uses HyperLogLog++ sketches merged across partitions, so the estimate
-    needs no shuffle of the points themselves.
+    Uses HyperLogLog sketches merged across partitions, so the estimate
+    needs no shuffle of the points themselves. A sketch lists its values
+    while they are few, so small zones are counted almost exactly.
     """
     return (matched.groupBy("zone_id")
             .agg(F.count(F.lit(1)).alias("incidents"),
-                 F.approx_count_distinct(F.struct("lon", "lat"), relative_error)
+                 F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("lon", "lat"), F.lit(log_registers)))
                  .cast("bigint").alias("locations")))
 
 

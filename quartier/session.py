@@ -51,7 +51,6 @@ def shared_dir(spark: SparkSession) -> str:
             "executor can reach")
     folder = tempfile.mkdtemp(prefix="quartier-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
     return folder
 
 

@@ -33,13 +33,13 @@ def read_zones(spark: SparkSession, path: str, check_keys: bool = False) -> Data
     copies = F.count(F.lit(1)).over(Window.partitionBy("zone_id"))
     return (zones
             .withColumn("_copies", copies)
-            .withColumn("zone_id", F.when(
-                F.col("zone_id").isNull(),
-                F.raise_error(F.lit("zone table: null zone_id")).cast("bigint"))
-                .when(F.col("_copies") > 1, F.raise_error(F.concat(
-                    F.lit("zone table: zone_id repeated: "),
-                    F.col("zone_id").cast("string"))).cast("bigint"))
-                .otherwise(F.col("zone_id")))
+            # A filter, unlike a column, cannot be pruned away.
+            .filter(F.when(F.col("zone_id").isNull(),
+                           F.raise_error(F.lit("zone table: null zone_id")).cast("boolean"))
+                    .when(F.col("_copies") > 1, F.raise_error(F.concat(
+                        F.lit("zone table: zone_id repeated: "),
+                        F.col("zone_id").cast("string"))).cast("boolean"))
+                    .otherwise(F.lit(True)))
             .drop("_copies"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from fractions import Fraction
 
 from hypothesis import given, settings
@@ -13,7 +14,7 @@ from quartier.operators import quality
 from quartier.operators import zones as zones_ops
 from quartier.sources.tables import Tables
 from quartier.operators.sizing import broadcast_if_small, measured_size
-from quartier.operators.spatial import (index_fits_broadcast, locate_points, point_in_zone_join,
+from quartier.operators.spatial import (index_plan, locate_points, point_in_zone_join,
                                         zone_tiles)
 from quartier.schema import ZONES
 
@@ -142,14 +143,34 @@ def _polygon(n, cx=0.5, cy=0.5, r=0.4):
     return ring + [ring[0]]
 
 
-def test_index_broadcast_bounds_edges_not_only_tiles(spark):
+def test_index_plan_bounds_tiles_and_edges(spark):
     small = _zones(spark, HAND_ZONES)
-    assert index_fits_broadcast(small, 1.0)
-    assert not index_fits_broadcast(small, 1.0, max_tiles=10)
+    assert index_plan(small, 1.0) == (1.0, True)
+    # Too many tiles: larger ones are taken instead.
+    size, fits = index_plan(small, 1.0, max_tiles=10)
+    assert size > 1.0 and fits
     # One tile, but thousands of edges in it: the byte bound refuses it.
     dense = _zones(spark, [(0, [_polygon(4000)], None)])
-    assert index_fits_broadcast(dense, 10.0, max_tiles=1)
-    assert not index_fits_broadcast(dense, 10.0, max_tiles=1, max_bytes=100_000)
+    assert index_plan(dense, 10.0, max_tiles=1)[1]
+    assert not index_plan(dense, 10.0, max_tiles=1, max_bytes=100_000)[1]
+
+
+def test_refused_broadcast_is_binding_with_a_hot_point(spark):
+    zones = _zones(spark, HAND_ZONES)
+    pts = list(HAND_POINTS)
+    points = _points(spark, pts + [pts[0]] * 3000)
+    joined = point_in_zone_join(points, zones, 1.0, broadcast=False)
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    rows = lambda df: Counter(map(tuple, df.select("row_id", "zone_id").collect()))
+    assert rows(joined) == rows(point_in_zone_join(points, zones, 1.0, broadcast=True))
+
+
+def test_unusable_and_very_large_zones_stop_nothing(spark):
+    square = [[0.0, 0.0], [10.0, 0.0], [10.0, 10.0], [0.0, 10.0], [0.0, 0.0]]
+    zones = _zones(spark, [(0, [], None), (1, [[[1.0, 1.0]]], None), (2, None, None), (3, [square], None)])
+    points = _points(spark, [(5, 5), (9.999, 0.001), (10, 5), (11, 5)])
+    got = {r.row_id: r.zone_id for r in point_in_zone_join(points, zones).collect()}
+    assert got == {0: 3, 1: 3}
 
 
 def test_dense_polygon_matches_brute_force_both_strategies(spark):
