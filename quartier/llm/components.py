@@ -22,13 +22,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = (F.col(c).cast("long") for c in edges.columns[:2])
     links = (edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
              .filter("u > v").distinct().checkpoint())
-    state = None
     while True:
-        new = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % 1_000_003)).first()
-        if new == state or not new[0]:
+        # Done when every node has one link at most, to a node without any.
+        ends = links.select(F.col("u").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(
+            links.select("v", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+        if ends.filter("out > 1 OR out = 1 AND into = 1").isEmpty():
             return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
                 links.select("v", "v").distinct())
-        state = new
         both = links.union(links.select("v", "u"))
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
         large = (both.join(low, "u").filter("v > u")
