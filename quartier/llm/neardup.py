@@ -191,14 +191,35 @@ def _joins(least: float, size: int | None = None, threshold: float = 0.0):
     return rows
 
 
-def _in_blocks(members: DataFrame, keys: DataFrame, size: int) -> DataFrame:
-    """Deal the members of every key (``key, n``) out so that any two of them meet in a block."""
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    return (members.join(keys.select("key", F.ceil(F.col("n") / size).cast("int").alias("parts")), "key")
-            .withColumn("part", part)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+def _in_blocks(members: DataFrame, size: int) -> DataFrame:
+    """Deal the members of every key (``key, node, component``) out in blocks.
+
+    Any two members of different groups meet in a block. Those of a key's
+    largest group need not meet each other: they are dealt out once for every
+    part of the rest, so a few texts beside a large group cost little more
+    than reading the group.
+    """
+    sizes = (members.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+             .agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("top"))
+             .filter("top.n < n"))
+    apart = F.col("n") > size
+    keys = sizes.select(
+        "key", F.when(apart, F.col("top.component")).alias("main"),
+        F.ceil(F.when(apart, F.col("n") - F.col("top.n")).otherwise(F.col("n")) / size).cast("int").alias("rest"),
+        F.when(apart, F.ceil(F.col("top.n") / size)).otherwise(0).cast("int").alias("mains"))
+    in_main = F.coalesce(F.col("component") == F.col("main"), F.lit(False))
+    place = F.xxhash64("node")
+    return (members.join(keys, "key")
+            .withColumn("part", F.when(in_main, F.col("rest") + F.pmod(place, F.greatest("mains", F.lit(1))))
+                        .otherwise(F.pmod(place, F.col("rest"))).cast("int"))
+            .withColumn("other", F.explode(F.sequence(
+                F.lit(0), F.when(in_main, F.col("rest")).otherwise(F.col("rest") + F.col("mains")) - 1)))
             .withColumn("i", F.least("part", "other")).withColumn("j", F.greatest("part", "other"))
-            .drop("other", "parts").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "part"))
+            .drop("other", "main", "rest", "mains"))
+
+
+def _by_block(rows: DataFrame) -> DataFrame:
+    return rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "part")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.75, size: int = 5) -> DataFrame:
@@ -244,16 +265,18 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, size: int = 5) ->
     # Which groups that share a bucket come near each other?
     grouped = stored(sets.join(groups, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"), "bands", "bins"), "neardup-groups")
-    members = grouped.select("node", "component", "bins", F.explode("bands").alias("key"))
-    open_buckets = (members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"),
-                                               F.max("component").alias("high")).filter("low < high"))
-    near = stored(_in_blocks(members, open_buckets, BLOCK).mapInArrow(_joins(least), "a long, b long").distinct(),
-                  "neardup-near")
+    members = grouped.select("node", "component", F.explode("bands").alias("key"))
+    shared = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+              .filter("low < high").select("key"))
+    members = stored(members.join(shared, "key"), "neardup-buckets")
+    sketches = grouped.select("node", "bins")
+    near = stored(_by_block(_in_blocks(members, BLOCK).join(sketches, "node"))
+                  .mapInArrow(_joins(least), "a long, b long").distinct(), "neardup-near")
     # Their documents meet once and are compared on the full sets.
     clusters = connected_components(near).select(F.col("node").alias("component"), F.col("component").alias("key"))
     members = stored(grouped.join(clusters, "component").select("key", "node", "component", "bins"), "neardup-open")
     texts = with_ids(docs, members.select("node")).distinct().withColumnRenamed("doc_id", "node")
-    more = (_in_blocks(members.join(texts, "node"), members.groupBy("key").agg(F.count("*").alias("n")), TEXT_BLOCK)
+    more = (_by_block(_in_blocks(members, TEXT_BLOCK).join(texts, "node"))
             .mapInArrow(_joins(least, size, threshold), "a long, b long"))
     groups = connected_components(links.union(stored(more, "neardup-links")))
 

@@ -71,6 +71,31 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert neardup.near_duplicates(empty).count() == 0
 
 
+def test_members_of_different_groups_meet_in_a_block(spark):
+    groups = [0] * 40 + [1] * 9 + [2] * 3 + [3]
+    members = [(key, node, group) for key, some in ((1, groups), (2, groups[-4:]), (3, groups[:40]))
+               for node, group in enumerate(some)]
+    dealt = neardup._in_blocks(spark.createDataFrame(members, "key long, node long, component long"), 4).collect()
+    blocks = {}
+    for r in dealt:
+        blocks.setdefault((r.key, r.i, r.j), []).append(r)
+    met = {(k[0], *sorted((a.node, b.node))) for k, rows in blocks.items() for a in rows for b in rows
+           if a.part != b.part or k[1] == k[2]}
+    assert all((k, a, b) in met for k, a, x in members for l, b, y in members if k == l and x != y and a < b)
+    assert max(map(len, blocks.values())) < 30 and not any(r.key == 3 for r in dealt)
+
+
+def test_chains_connect_over_many_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK", 5)
+    monkeypatch.setattr(neardup, "TEXT_BLOCK", 3)
+    rng = random.Random(8)
+    chains = [_words(rng, 700, 5000) for _ in range(3)]
+    texts = [" ".join(chain[k:k + 100]) for chain in chains for k in range(0, 600, 12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.component_id for r in neardup.near_duplicates(docs).orderBy("doc_id").collect()] == [
+        k // 50 * 50 for k in range(150)]
+
+
 def test_sketch_fills_every_bin_and_estimates_similarity():
     import numpy as np
     items = np.arange(1, 1001, dtype=np.uint64)
