@@ -59,7 +59,7 @@ def distinct_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unlisted categories in the data and listed categories absent from it."""
     t = Tables(spark, tables_dir)
-    return counts.category_drift(_daily(t), lbl.listed_categories(t.labels()))
+    return counts.category_drift(_daily(t, reused=True), lbl.listed_categories(t.labels()))
 
 
 def latest_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,10 +212,17 @@ def recent_zone_heatmap(spark: SparkSession, tables_dir: str, months: int = 3) -
     """Zone heat map restricted to the trailing window of the last few months."""
     t = Tables(spark, tables_dir)
     recent = filters.trailing_window(t.incidents(), months)
-    cells = zn.zone_category_counts(zn.matched_rows(recent, t.zones()))
+    cells = materialize(zn.zone_category_counts(zn.matched_rows(recent, t.zones())))
     return zn.zone_heatmap(t.zones(), cells).select("zone_id", "category", "incidents")
 
 
+def wide_zone_map(spark: SparkSession, tables_dir: str, lang: str = "en") -> DataFrame:
+    """One row per zone: its polygon and a count column per listed category, named in ``lang``."""
+    t = Tables(spark, tables_dir)
+    wide = zn.dense_zone_matrix(t.zones(), _zone_counts(t), lbl.listed_category_keys(t.labels()))
+    return lbl.translate_columns(wide, t.labels(), lang)
+
+
 def zone_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean incident count per zone for each category, empty zones included."""
     t = Tables(spark, tables_dir)
@@ -350,10 +357,22 @@ def yoy_changes_recent_base(spark: SparkSession, tables_dir: str, months: int =
 def yoy_change_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Polygons of zones with a flagged change and the percent change per flagged category."""
     t = Tables(spark, tables_dir)
-    flagged = changes.significant_changes(changes.window_counts(t.incidents(), t.zones()))
+    flagged = changes.significant_changes(materialize(changes.window_counts(t.incidents(), t.zones())))
     return changes.change_map(t.zones(), flagged)
 
 
+def wide_change_map(spark: SparkSession, tables_dir: str, lang: str = "en") -> DataFrame:
+    """One row per zone with a flagged change: percent change per listed category, named in ``lang``.
+
+    Categories that were not flagged in the zone are null.
+    """
+    t = Tables(spark, tables_dir)
+    flagged = changes.significant_changes(changes.window_counts(t.incidents(), t.zones()))
+    listed = lbl.listed_category_keys(t.labels())
+    wide = changes.change_pivot(flagged.filter(F.col("category").isin(listed)), listed)
+    return lbl.translate_columns(wide, t.labels(), lang)
+
+
 def zone_change_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the change map as GeoJSON Features per language; return what was written.
 
@@ -362,7 +381,7 @@ def zone_change_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     label, for the change layer of the map service.
     """
     t = Tables(spark, tables_dir)
-    flagged = changes.significant_changes(changes.window_counts(t.incidents(), t.zones()))
+    flagged = changes.significant_changes(materialize(changes.window_counts(t.incidents(), t.zones())))
     features = report.change_features(changes.change_map(t.zones(), flagged), t.labels())
     out = output_dir(spark, "zone_change_features", tables_dir)
     write_json_lines(features, out, "feature", ["lang"])

@@ -100,6 +100,13 @@ def slug_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[slug_name(c) for c in df.columns])
 
 
+def listed_category_keys(labels: DataFrame) -> list[str]:
+    """The listed categories in display order: the columns of a wide table."""
+    keys = (labels.filter((F.col("kind") == "category") & F.col("key").isNotNull())
+            .groupBy("key").agg(F.min("position").alias("position")).orderBy("position", "key"))
+    return [r["key"] for r in keys.collect()]
+
+
 def translate_columns(wide: DataFrame, labels: DataFrame, lang: str) -> DataFrame:
     """Rename category columns of a wide table to their labels in ``lang``.
 

@@ -10,6 +10,7 @@ from quartier.functions.numbers import zero_fill
 from quartier.operators.sizing import broadcast_if_small
 from quartier.operators.spatial import (DEFAULT_TILE_SIZE, ZONE_MEMBERSHIP_SQL, locate_points,
                                         point_in_zone_join)
+from quartier.session import materialize
 
 # Reasons a point stays off the map, in the order they are tested.
 REJECT_REASONS = ["null", "nan", "out_of_area", "usable"]
@@ -105,7 +106,7 @@ def district_zone_mismatch(incidents: DataFrame, zones: DataFrame,
         rows = incidents.filter(usable_point() & F.col("district").isNotNull())
         return point_in_zone_join(rows, zones, tile_size).select("row_id", "zone_id", "district")
 
-    stats = zone_district_counts(located()).filter(F.col("district") != F.col("usual_district"))
+    stats = materialize(zone_district_counts(located())).filter(F.col("district") != F.col("usual_district"))
     return (located().join(broadcast_if_small(stats), ["zone_id", "district"], "inner")
             .select("row_id", "zone_id", "district", "usual_district",
                     (F.col("incidents") / F.col("zone_incidents")).alias("district_share"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartier.functions.numbers import percent, zero_fill
@@ -23,21 +23,23 @@ def shift_crosstab(daily: DataFrame, shifts: list[str] = SHIFTS) -> DataFrame:
     return wide.select("category", *[zero_fill(s).alias(s) for s in shifts])
 
 
-def shift_counts(daily: DataFrame, shifts: list[str] = SHIFTS) -> DataFrame:
-    """``category, shift, incidents`` for every category with counted rows and every listed shift."""
-    counted = daily.filter(F.col("category").isNotNull() & F.col("shift").isin(shifts))
-    cells = counted.groupBy("category", "shift").agg(F.sum("incidents").alias("n"))
-    grid = (cells.select("category").distinct()
-            .select("category", F.explode(F.array(*[F.lit(s) for s in shifts])).alias("shift")))
-    return (grid.join(cells, ["category", "shift"], "left")
-            .select("category", "shift", zero_fill("n").alias("incidents")))
+def shares_by_shift(counted: DataFrame, keys: list[str], shifts: list[str] = SHIFTS) -> DataFrame:
+    """``keys, shift, incidents, share``: every listed shift of every group with counted rows.
+
+    Each group's shifts are summed side by side in one aggregate, then laid
+    out as rows, so the input is read once.
+    """
+    cells = F.array(*[F.struct(F.lit(s).alias("shift"), F.sum(
+        F.when(F.col("shift") == s, F.col("incidents")).otherwise(0)).alias("incidents")) for s in shifts])
+    groups = (counted.filter(F.col("shift").isin(shifts)).groupBy(*keys)
+              .agg(F.sum("incidents").alias("total"), cells.alias("cells")))
+    return (groups.select(*keys, "total", F.inline("cells"))
+            .select(*keys, "shift", "incidents", percent("incidents", "total").alias("share")))
 
 
 def shift_share(daily: DataFrame, shifts: list[str] = SHIFTS) -> DataFrame:
     """Each listed shift's percentage of its category's counted rows, to 1 decimal."""
-    cells = shift_counts(daily, shifts)
-    total = F.sum("incidents").over(Window.partitionBy("category"))
-    return cells.withColumn("share", percent("incidents", total))
+    return shares_by_shift(daily.filter(F.col("category").isNotNull()), ["category"], shifts)
 
 
 # Reference SQL (DuckDB) of the shift breakdowns.

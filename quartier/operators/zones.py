@@ -13,15 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartier.functions.geometry import usable_point
-from quartier.functions.numbers import percent, ratio, round_half_even, zero_fill
+from quartier.functions.numbers import ratio, round_half_even, zero_fill
+from quartier.operators.shifts import SHIFTS, shares_by_shift
 from quartier.operators.sizing import broadcast_if_small
 from quartier.operators.spatial import (DEFAULT_TILE_SIZE, ZONE_MEMBERSHIP_SQL,
                                         point_in_zone_join)
 from quartier.sqlref import month_cutoff, recent_start, tenths
 
-# Listed time-of-day shifts, in display order (day, evening, night).
-SHIFTS = ["jour", "soir", "nuit"]
-
 
 def matched_rows(incidents: DataFrame, zones: DataFrame,
                  tile_size: float = DEFAULT_TILE_SIZE, **kwargs) -> DataFrame:
@@ -112,16 +110,7 @@ def zone_monthly_series(matched: DataFrame, categories: DataFrame, cutoff) -> Da
 
 def zone_shift_share(matched: DataFrame, shifts: list[str] = SHIFTS) -> DataFrame:
     """Per zone and category with counted rows, each listed shift's share in percent."""
-    counted = matched.filter(F.col("shift").isin(shifts))
-    cells = counted.groupBy("zone_id", "category", "shift").agg(F.count(F.lit(1)).alias("n"))
-    pairs = cells.select("zone_id", "category").distinct()
-    grid = pairs.select("zone_id", "category",
-                        F.explode(F.array(*[F.lit(s) for s in shifts])).alias("shift"))
-    full = (grid.join(cells, ["zone_id", "category", "shift"], "left")
-            .withColumn("incidents", zero_fill("n")))
-    total = F.sum("incidents").over(Window.partitionBy("zone_id", "category"))
-    return full.select("zone_id", "category", "shift", "incidents",
-                       percent("incidents", total).alias("share"))
+    return shares_by_shift(matched.withColumn("incidents", F.lit(1)), ["zone_id", "category"], shifts)
 
 
 def distinct_locations(matched: DataFrame, log_registers: int = 14) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from quartier import schema
 from quartier.operators.spatial import DEFAULT_TILE_SIZE
 from quartier.operators.zones import matched_rows, zone_heatmap
-from quartier.streaming.updates import UpdateLog, run_until_caught_up, source_pattern
+from quartier.streaming.updates import FILES_PER_BATCH, UpdateLog, run_until_caught_up, source_pattern
 
 log = logging.getLogger(__name__)
 
@@ -35,12 +35,10 @@ CATEGORY_ALERTS = T.StructType([T.StructField("category", T.StringType()),
 
 
 def incident_stream(spark: SparkSession, path: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Incident rows from Parquet files landing under ``path``, as a stream."""
-    reader = spark.readStream.schema(schema.INCIDENTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_pattern(path))
+    return (spark.readStream.schema(schema.INCIDENTS).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(source_pattern(path)))
 
 
 def _run(counts: DataFrame, sink: UpdateLog, checkpoint: str, on_batch=None):
@@ -111,7 +109,7 @@ def stream_category_alerts(stream: DataFrame, listed: DataFrame, out_dir: str) -
     spark = stream.sparkSession
 
     def alert_new(batch: DataFrame, batch_id: int) -> None:
-        seen = sink.current(spark, before_batch=batch_id).select("category")
+        seen = alerts.current(spark, before_batch=batch_id).select("category")
         new = batch.join(seen, "category", "left_anti")
         alerts.write(new, batch_id)
         for row in alerts.history(spark).filter(F.col("batch_id") == batch_id).collect():

@@ -20,16 +20,14 @@ from pyspark.sql import functions as F
 
 from quartier import schema
 from quartier.sources import feed
-from quartier.streaming.updates import run_until_caught_up, source_pattern
+from quartier.streaming.updates import FILES_PER_BATCH, run_until_caught_up, source_pattern
 
 
 def feed_line_stream(spark: SparkSession, path: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Raw extract lines from Parquet landings under ``path``, as a stream."""
-    reader = spark.readStream.schema(schema.FEED_LINES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_pattern(path))
+    return (spark.readStream.schema(schema.FEED_LINES).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(source_pattern(path)))
 
 
 def landing_ingest(stream: DataFrame, out_dir: str) -> DataFrame:

@@ -20,6 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Landed files a micro-batch takes at most, so that a first run works through
+# its backlog in steps.
+FILES_PER_BATCH = 1000
+
+
 class UpdateLog:
     """Per-micro-batch updates of keyed streaming results under ``path``."""
 

@@ -139,9 +139,19 @@ def test_landed_tables(spark, tables_dir):
     assert got_quarantined == want_quarantined
 
 
-def test_file_audit_adds_up(spark, small_dir):
-    for r in jobs.feed_file_audit(spark, small_dir).collect():
-        assert r.lines == 1 + r.blank_lines + r.parsed_rows + r.quarantined
+def test_file_audit_matches_line_by_line_parsing(spark, small_dir):
+    lines = spark.read.parquet(f"{small_dir}/feed_lines.parquet").toPandas()
+    parsed, quarantined = brute_force(lines)
+    want = {}
+    for name, rows in lines.groupby("file_name"):
+        dates = [r[3] for r in parsed if r[1] == name and r[3]]
+        want[name] = (rows.landed_at.iloc[0], len(rows), sum(bytes(b) in (b"", b"\r") for b in rows.raw),
+                      sum(r[1] == name for r in parsed), sum(r[1] == name for r in quarantined),
+                      min(dates, default=None), max(dates, default=None))
+    audit = jobs.feed_file_audit(spark, small_dir).toPandas()
+    assert dict(zip(audit.file_name, audit.landed_at, strict=True)) == {k: v[0] for k, v in want.items()}
+    got = {r.file_name: tuple(r)[2:] for r in jobs.feed_file_audit(spark, small_dir).collect()}
+    assert got == {k: v[1:] for k, v in want.items()}
 
 
 def test_strict_scan_fails_naming_the_line(spark, small_dir):
@@ -178,7 +188,12 @@ def test_repeated_lines(spark, small_dir):
 
 
 def test_late_rows(spark, small_dir):
-    got = jobs.late_feed_rows(spark, small_dir, max_lag_days=120).collect()
-    for r in got:
-        assert r.lag_days > 120
-        assert (r.landed_at.date() - r.event_date).days in (r.lag_days, r.lag_days + 1)
+    lines = spark.read.parquet(f"{small_dir}/feed_lines.parquet")
+    landed = {r.line_id: r.day for r in lines.selectExpr(
+        "line_id", "CAST(date_from_unix_date(CAST(floor(unix_seconds(landed_at) / 86400) AS INT)) AS STRING) day").collect()}
+    lags = {r[0]: (dt.date.fromisoformat(landed[r[0]]) - r[3]).days for r in brute_force(lines.toPandas())[0] if r[3]}
+    middle = sorted(lags.values())[len(lags) // 2]
+    for most in (120, middle):
+        got = {r.line_id: r.lag_days for r in jobs.late_feed_rows(spark, small_dir, max_lag_days=most).collect()}
+        assert got == {k: v for k, v in lags.items() if v > most}
+    assert got

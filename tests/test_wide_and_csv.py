@@ -66,3 +66,27 @@ def test_slug_and_translated_columns(spark, small_dir):
     assert lbl.slug_columns(df).columns == ["zone_id", "mefait", "vol_dans_sur_vehicule_a_moteur"]
     assert lbl.translate_columns(df, labels, "en").columns == ["zone_id", "Mischief",
                                                               "Theft from a vehicle"]
+
+
+def test_wide_tables_are_labelled_and_agree_with_the_long_ones(spark, small_dir):
+    labels = {(r.lang, r.key): r.label for r in Tables(spark, small_dir).labels().filter("kind = 'category'").collect()}
+    cells = {(r.zone_id, r.category): r.incidents for r in jobs.zone_heatmap(spark, small_dir).collect()}
+    flagged = {(r.zone_id, r.category): r.pct_change for r in jobs.yoy_changes(spark, small_dir).collect()}
+    keys = [k for lang, k in labels if lang == "fr"]
+    for r in jobs.wide_zone_map(spark, small_dir, "fr").collect():
+        assert all(r[labels["fr", k]] == cells.get((r.zone_id, k), 0) for k in keys)
+    changed = jobs.wide_change_map(spark, small_dir).collect()
+    assert {r.zone_id for r in changed} == {z for z, k in flagged if k in keys}
+    for r in changed:
+        assert all(r[labels["en", k]] == flagged.get((r.zone_id, k)) for k in keys)
+
+
+def test_legend_quantiles_have_the_right_rank(spark, small_dir):
+    t = Tables(spark, small_dir)
+    listed = {r.key for r in t.labels().filter("kind = 'category'").collect()}
+    cells = sorted(r.incidents for r in jobs.zone_category_counts(spark, small_dir).collect() if r.category in listed)
+    got = {r.quantile: r.value for r in jobs.approx_legend_quantiles(spark, small_dir).collect()}
+    assert sorted(got) == [0.2, 0.4, 0.6, 0.8]
+    for q, value in got.items():
+        below, up_to = sum(c < value for c in cells), sum(c <= value for c in cells)
+        assert below - 1 <= q * len(cells) <= up_to + 1
