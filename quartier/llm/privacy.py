@@ -3,7 +3,7 @@
 Patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers. Taking these out is not enough when the words around them still
 tell whose they were, so the corpus itself is asked how strongly a term
-reveals a protected value: over distinct lines, their pointwise mutual
+reveals a protected value: over distinct texts, their pointwise mutual
 information is compared with the value's own information content. A ratio of
 one means that the value follows from the term. Terms above a threshold are
 marked as well wherever they stand in a document that holds the value.
@@ -34,11 +34,13 @@ PATTERNS = {
 _SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-# Distinct lines that must hold a term together with a value before the two
-# count as related, and the share of the value's information that the term
-# may disclose.
-MIN_LINES = 3
+# Words on either side of a value that may give it away, whatever lines they
+# stand on, and the share of the value's information that a term may disclose.
+WINDOW = 10
 MAX_DISCLOSED = 0.8
+# Texts without evidence that are added to those holding a term, so that a
+# single text counts for less than many that agree.
+_PRIOR = 1
 _BLOCK = 256
 
 
@@ -103,32 +105,49 @@ def _found(kind: str) -> Column:
     return F.when(text.rlike(_SIGNS[kind]), valid).otherwise(_none())
 
 
+def _nearby(before: Column, after: Column) -> Column:
+    """The ``WINDOW`` whole words on either side of a value, without what is attached to it."""
+    space = WORD.replace("[^", "[")
+    first = lambda text: F.regexp_extract(text, rf"^(?:{WORD})?+((?:{space}{WORD}){{0,{WINDOW}}})", 1)
+    return F.concat(F.reverse(first(F.reverse(before))), first(after))
+
+
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
+
+
+def _term_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """``term, term_texts``: in how many distinct texts each word stands; and the number of distinct texts."""
+    docs = docs.select(F.xxhash64("text").alias("key"), "text")
+    copies = stored(docs.groupBy("key").agg(F.count("*").alias("copies")), "privacy-copies")
+    # Each of n copies counts as 1/n, so that only the keys of repeated texts are joined.
+    words = (docs.join(broadcast_if_small(copies.filter("copies > 1")), "key", "left")
+             .select((1 / F.coalesce("copies", F.lit(1))).alias("part"), F.explode(_words(F.col("text"))).alias("term")))
+    return words.groupBy("term").agg(F.round(F.sum("part")).alias("term_texts")), copies.count()
+
+
 def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame | None:
     """``value, term``: terms that disclose a found value; None if no term is a candidate.
 
-    Two counts decide: in how many distinct lines of the corpus a term
-    stands, and in how many of these next to the value. Exact copies of a
-    line count once, so a copied document proves nothing.
+    Two counts decide: in how many distinct texts of the corpus a term
+    stands, and in how many of these near the value. Exact copies of a text
+    count once, so a copied document proves nothing.
     """
-    around = F.concat(F.substring_index(F.expr("substring(text, 1, s.start)"), "\n", -1), F.lit(" "),
-                      F.substring_index(F.expr("substring(text, s.end + 1)"), "\n", 1))
-    lines = (found.filter("text IS NOT NULL").select("text", F.explode(F.concat(*PATTERNS)).alias("s"))
-             .select(F.col("s.value").alias("value"), F.lower(around).alias("line")).distinct())
-    values = lines.groupBy("value").agg(F.count("*").alias("value_lines")).filter(F.col("value_lines") >= MIN_LINES)
-    words = lambda line: F.array_distinct(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)))
-    pairs = stored(lines.join(values, "value").select("value", "value_lines", F.explode(words(F.col("line"))).alias("term"))
-                   .groupBy("value", "value_lines", "term").agg(F.count("*").alias("both"))
-                   .filter(F.col("both") >= MIN_LINES), "privacy-pairs")
+    near = (found.filter("text IS NOT NULL")
+            .select(F.xxhash64("text").alias("key"), "text", F.explode(F.concat(*PATTERNS)).alias("s"))
+            .select("key", F.col("s.value").alias("value"),
+                    _nearby(F.expr("substring(text, 1, s.start)"), F.expr("substring(text, s.end + 1)")).alias("near")))
+    values = near.select("key", "value").distinct().groupBy("value").agg(F.count("*").alias("value_texts"))
+    pairs = stored(near.select("key", "value", F.explode(_words(F.col("near"))).alias("term")).distinct()
+                   .groupBy("value", "term").agg(F.count("*").alias("both")).join(values, "value"), "privacy-pairs")
     if pairs.isEmpty():
         return None
-    terms = broadcast_if_small(pairs.select("term").distinct())
-    every = docs.select(F.explode(F.split(F.lower("text"), "\n", -1)).alias("line"))
-    n = every.count()
-    known = (every.select(F.xxhash64("line").alias("line"), F.explode(words(F.col("line"))).alias("term"))
-             .join(terms, "term").distinct().groupBy("term").agg(F.count("*").alias("term_lines")))
-    shared = F.log2(F.col("both") * F.lit(float(n)) / (F.col("value_lines") * F.greatest("term_lines", "both")))
-    return (pairs.join(known, "term").filter(shared >= MAX_DISCLOSED * F.log2(F.lit(float(n)) / F.col("value_lines")))
-            .select("value", "term"))
+    known, n = _term_texts(docs)
+    usual = F.col("value_texts") / F.lit(float(n))
+    given_term = (F.col("both") + _PRIOR * usual) / (F.greatest("term_texts", "both") + _PRIOR)
+    # A value that stands in every text has nothing to disclose.
+    return (pairs.filter(F.col("value_texts") < n).join(known, "term")
+            .filter(F.log2(given_term / usual) >= -MAX_DISCLOSED * F.log2(usual)).select("value", "term"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -148,14 +167,15 @@ def personal_data(docs: DataFrame) -> DataFrame:
     if revealing is None:
         rows = found.withColumn("term", _none())
     else:
-        key = F.xxhash64("doc_id", "text")
-        marked = (found.filter("text IS NOT NULL").select(key.alias("key"), "text", F.explode(F.concat(*PATTERNS)).alias("s"))
-                  .select("key", "text", F.col("s.value").alias("value")).distinct()
-                  .join(revealing, "value").groupBy("key", "text").agg(F.collect_set("term").alias("terms"))
-                  .select("key", F.filter(spans(F.col("text"), WORD), lambda s: F.array_contains(
-                      F.col("terms"), F.lower(s["value"]))).alias("term")))
-        rows = (found.withColumn("key", F.when(F.col("text").isNotNull(), key)).join(marked, "key", "left")
-                .withColumn("term", F.coalesce("term", _none())).drop("key"))
+        texts = found.filter("text IS NOT NULL").withColumn("key", F.xxhash64("text"))
+        terms = (texts.select("key", F.explode(F.concat(*PATTERNS)).alias("s")).select("key", "s.value").distinct()
+                 .join(revealing, "value").groupBy("key").agg(F.collect_set("term").alias("terms")))
+        # Words inside a found value go with it.
+        inside = lambda w: F.exists(F.concat(*PATTERNS), lambda s: (s["start"] <= w["start"]) & (w["end"] <= s["end"]))
+        marked = F.filter(spans(F.col("text"), WORD), lambda w: F.array_contains("terms", F.lower(w["value"])) & ~inside(w))
+        rows = (texts.join(terms, "key", "left")
+                .withColumn("term", F.when(F.col("terms").isNotNull(), marked).otherwise(_none())).drop("key", "terms")
+                .unionByName(found.filter("text IS NULL").withColumn("term", _none())))
     return rows.withColumn("sanitised", sanitised()).drop("text")
 
 

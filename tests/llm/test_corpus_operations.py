@@ -244,6 +244,19 @@ def test_personal_data_spans(spark, empty):
     assert privacy.personal_data(empty).count() == 0
 
 
+def test_terms_near_a_value_are_found_across_lines(spark):
+    # Made-up names and addresses.
+    rng = random.Random(9)
+    rows = [(i, " ".join(_words(rng, 60, 40))) for i in range(200)]
+    rows += [(300, "w1 w2 w3\nYrsa Quillfeather\nyq@post.example\nw4 w5"), (301, None)]
+    rows += [(400 + k, f"w{k} w7\nOffice Brambledown\n\nob@post.example\nw{k + 1} w8") for k in range(5)]
+    found = {r.doc_id: r for r in privacy.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(found) == len(rows)
+    assert [s.value for s in found[300].term] == ["Yrsa", "Quillfeather"]
+    assert found[300].sanitised == "w1 w2 w3\n[term] [term]\n[email]\nw4 w5"
+    assert all([s.value for s in found[400 + k].term] == ["Office", "Brambledown"] for k in range(5))
+
+
 def test_toxicity_separates_unseen_texts(spark, empty):
     rng = random.Random(3)
     rows = [(i, " ".join(_words(rng, 40) + ["you", rng.choice(["moron", "Idiot!", "scum"])] * (i % 3 == 0)), int(i % 3 == 0))
