@@ -121,3 +121,20 @@ def test_landing_ingest_resumes_without_repeats(spark, small_dir, scratch):
     assert _rows(result) == want
     got_q = landing.quarantined(spark, f"{out}/lines")
     assert _rows(got_q) == _rows(feed.quarantined(feed.parse_lines(lines)))
+
+
+def test_landing_ingest_of_extracts_spread_over_landings(spark, small_dir, scratch):
+    lines = Tables(spark, small_dir).feed_lines()
+    landing_dir, out = os.path.join(scratch, "landing"), os.path.join(scratch, "ingest")
+    os.makedirs(landing_dir)
+    # Every extract is spread over all landings; its header comes in the second.
+    part = F.when(F.col("line_no") == 1, 1).otherwise(F.col("line_no") % 3)
+    for i in range(3):
+        lines.filter(part == i).coalesce(1).write.parquet(os.path.join(landing_dir, f"landing-{i}"))
+        result = landing.landing_ingest(landing.feed_line_stream(spark, landing_dir + "/*"), out)
+        if i == 0:
+            assert result.count() == 0
+            assert {r.reason for r in landing.quarantined(spark, f"{out}/lines").collect()} == {"no_header"}
+    parsed = feed.parse_lines(lines)
+    assert _rows(result) == _rows(feed.parsed_incidents(parsed))
+    assert _rows(landing.quarantined(spark, f"{out}/lines")) == _rows(feed.quarantined(parsed))
