@@ -31,6 +31,8 @@ EDITS = 5
 # Characters of benchmark items that are sent to the tasks at a time; a
 # larger benchmark takes several passes over the documents.
 BLOCK_CHARACTERS = 20_000_000
+# Characters that an item counts besides its text, for its number and name.
+ITEM_CHARACTERS = 100
 # Characters of documents handled at a time; a longer text is handled on its own.
 CHUNK_CHARACTERS = 1 << 20
 
@@ -108,6 +110,14 @@ class Index:
         self.window = np.minimum(lengths, WINDOW)
         self.edits = np.minimum(self.window * EDITS // WINDOW, np.maximum(0, (self.window + 1) // GRAM - 2))
         self.least = np.maximum(1, self.window + 1 - GRAM * (self.edits + 1))
+        # Items without a run of GRAM characters are compared with whole texts.
+        self.short: dict[bytes, list[int]] = {}
+        for n in np.flatnonzero(lengths < GRAM + 2).tolist():
+            if len(item := self._inner(self.codes, self.starts, n)) < GRAM:
+                self.short.setdefault(item.tobytes(), []).append(n)
+        self.short.pop(b"", None)
+        # Fewest hits that a match with any of the other items has.
+        self.fewest = int(self.least[lengths >= GRAM].min(initial=WINDOW))
         hashes = gram_hashes(self.codes)
         item = np.searchsorted(self.starts, np.arange(len(hashes)), "right") - 1
         inside = np.arange(len(hashes)) + GRAM < self.starts[item + 1]
@@ -123,8 +133,18 @@ class Index:
     def _slots(hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
 
+    @staticmethod
+    def _inner(codes: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+        # The n-th text without a space at either end.
+        text = codes[starts[n]:starts[n + 1] - 1]
+        return text[int(text[:1].tolist() == [32]):len(text) - int(text[1:][-1:].tolist() == [32])]
+
     def search(self, codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, list[Match]]]:
         """Matches per text of an array made by ``plain``, where there are any."""
+        for text in np.flatnonzero(np.diff(starts) < GRAM + 3).tolist() if self.short else []:
+            inner = self._inner(codes, starts, text)
+            if len(inner) and (same := self.short.get(inner.tobytes())):
+                yield text, [Match(n, 0, 0, len(inner), 0) for n in same]
         if not len(self.hashes):
             return
         hashes = gram_hashes(codes)
@@ -133,8 +153,9 @@ class Index:
         same = self.hashes[known] == hashes[at]
         at, known = at[same], known[same]
         # Texts in which enough hits lie close together for any item.
-        k, span = int(self.least.min()), WINDOW - GRAM + EDITS
-        dense = at[:len(at) - k + 1][at[k - 1:] - at[:len(at) - k + 1] <= span]
+        k, span = self.fewest, WINDOW - GRAM + EDITS
+        n = max(0, len(at) - k + 1)
+        dense = at[:n][at[k - 1:] - at[:n] <= span]
         for text in np.unique(np.searchsorted(starts, dense, "right") - 1).tolist():
             a, b = np.searchsorted(at, starts[text:text + 2])
             copies = self.copies[known[a:b]]
@@ -212,13 +233,14 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     per passage found: ``doc_id``, ``item_id``, ``start`` and ``end`` (about
     where the passage lies in the text, in characters) and ``edits`` (the
     fewest in a window). Documents without a match have no row. Null texts
-    are empty and match nothing, and so do items of fewer than ``GRAM``
-    characters; repeated rows each give their own matches, and repeated
-    items one match each. Other columns are ignored.
+    are empty and match nothing. An item of fewer than ``GRAM`` characters is
+    too common to look for inside texts: it matches a text that holds nothing
+    else. A very long text is searched whole; repeated rows each give their own
+    matches, and repeated items one match each. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     items = benchmark.select("item_id", whole_text().alias("text"))
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    size = items.agg(F.sum(F.length("text") + ITEM_CHARACTERS)).first()[0] or 0
     blocks = 1 + size // BLOCK_CHARACTERS
     found = None
     for block in range(blocks):
