@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartier.llm import decontaminate, mixing, neardup, privacy, quality, repeats, tokens, toxicity, warc
+from quartier.llm import (decontaminate, divergence, mixing, neardup, privacy, quality, repeats, tokens, toxicity,
+                          warc)
 from quartier.sources.tables import table_path
 
 # The tokenizer of the token files, and the id that closes a document.
@@ -93,3 +94,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, _table(spark, tables_dir, "labels").filter(~held_out))
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score",
                                     (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's choice of words is from the others' and from its language's."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
