@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartier.llm import (decontaminate, divergence, mixing, neardup, privacy, quality, repeats, tokens, toxicity,
-                          warc)
+from quartier.llm import (decontaminate, divergence, jaccard_join, mixing, neardup, privacy, quality, repeats, tokens,
+                          toxicity, warc)
 from quartier.sources.tables import table_path
 
 # The tokenizer of the token files, and the id that closes a document.
@@ -99,3 +99,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each source's choice of words is from the others' and from its language's."""
     return divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def jaccard_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their four-word sequences."""
+    return jaccard_join.jaccard_groups(_table(spark, tables_dir, "documents"))
