@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from quartier.functions.dates import (iso_date, localized_date, month_cutoff, month_end,
                                       week_end)
-from quartier.operators import changes, counts, filters, labels as lbl, quality, series
+from quartier.operators import changes, counts, filters, forecast, hotspots, labels as lbl, near_repeats as near
+from quartier.operators import quality, rates, series
 from quartier.operators import shifts as shf
 from quartier.operators import zones as zn
 from quartier.operators.spatial import DEFAULT_TILE_SIZE, point_in_zone_join as _pip
@@ -319,6 +320,36 @@ def repeated_incident_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repeated_rows(Tables(spark, tables_dir).incidents())
 
 
+def zone_hotspots(spark: SparkSession, tables_dir: str, min_score: float = hotspots.MIN_SCORE) -> DataFrame:
+    """Score of each zone and category with its neighbours, and the hot-spot area it belongs to."""
+    t = Tables(spark, tables_dir)
+    return hotspots.zone_hotspots(t.zones(), _zone_counts(t, reused=True), min_score)
+
+
+def zone_risk_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per 1,000 residents for each zone and category, plain and smoothed."""
+    t = Tables(spark, tables_dir)
+    return rates.zone_risk(t.zones(), _zone_counts(t, reused=True))
+
+
+def completed_zone_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone map that also counts incidents without a place on it, so its totals equal the charts'."""
+    t = Tables(spark, tables_dir)
+    return rates.completed_zones(t.incidents(), t.zones())
+
+
+def near_repeat_incidents(spark: SparkSession, tables_dir: str, max_metres: float = 200,
+                          max_days: int = 14) -> DataFrame:
+    """Per incident, the earlier ones of its category close by in the days before."""
+    return near.near_repeats(Tables(spark, tables_dir).incidents(), max_metres, max_days)
+
+
+def monthly_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected monthly incidents per listed category with a normal range, past and coming year."""
+    t = Tables(spark, tables_dir)
+    return forecast.monthly_forecast(_daily(t, reused=True), lbl.listed_categories(t.labels()))
+
+
 # -- year-over-year changes -------------------------------------------------------
 
 def change_window_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -477,6 +508,11 @@ def late_feed_rows(spark: SparkSession, tables_dir: str, max_lag_days: int = 120
     return feed.late_rows(_parsed(spark, tables_dir)[1], max_lag_days)
 
 
+def monthly_count_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each release of extracts raised the monthly counts already known."""
+    return feed.monthly_revisions(_parsed(spark, tables_dir)[1])
+
+
 def feed_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-identical data lines repeated within or across landed files."""
     return feed.repeated_lines(Tables(spark, tables_dir).feed_lines())

@@ -8,7 +8,8 @@ from conftest import table_dirs
 from helpers import assert_same_rows, duckdb_rows, rows_of
 from quartier import jobs
 from quartier.functions import dates
-from quartier.operators import changes, counts, filters, labels, quality, series, shifts, spatial, zones
+from quartier.operators import (changes, counts, filters, hotspots, labels, near_repeats, quality, rates, series,
+                                shifts, spatial, zones)
 
 CASES = {
     "category_counts": (jobs.category_counts, counts.CATEGORY_COUNTS_SQL),
@@ -53,6 +54,10 @@ CASES = {
     "yoy_changes_recent_base": (jobs.yoy_changes_recent_base, changes.YOY_CHANGES_RECENT_BASE_SQL),
     "yoy_change_map": (jobs.yoy_change_map, changes.YOY_CHANGE_MAP_SQL),
     "citywide_yoy_changes": (jobs.citywide_yoy_changes, changes.CITYWIDE_YOY_CHANGES_SQL),
+    "near_repeat_incidents": (jobs.near_repeat_incidents, near_repeats.NEAR_REPEATS_SQL),
+    "zone_hotspots": (jobs.zone_hotspots, hotspots.ZONE_HOTSPOTS_SQL),
+    "zone_risk_map": (jobs.zone_risk_map, rates.ZONE_RISK_SQL),
+    "completed_zone_map": (jobs.completed_zone_map, rates.COMPLETED_ZONES_SQL),
     "period_end_labels": (jobs.period_end_labels, dates.PERIOD_END_LABELS_SQL),
     "localized_date_labels": (jobs.localized_date_labels, dates.LOCALIZED_DATE_LABELS_SQL),
 }
