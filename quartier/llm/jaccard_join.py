@@ -30,13 +30,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartier.llm.components import connected_components
+from quartier.operators.components import connected_components
 from quartier.llm.corpus import stored, whole_text, with_ids
 from quartier.llm.hashing import SEEDS, mixed, shingle_sets, text_chunks
 
 # Documents that one task compares with each other.
-LEAF = 128
-PIVOTS = 8
+LEAF = 256
+PIVOTS = 3
 # A part of a region with more than this share of it counts as not split.
 SPLIT = 0.75
 # Allowance for rounding when distances are compared.
@@ -69,14 +69,16 @@ def segment_keys(items: np.ndarray, percent: int, classes: list[tuple[int, int,
         _, segments, spare = classes[k]
         if segments == 1:
             continue
-        segment = items % np.uint64(segments)
+        segment = (items % np.uint64(segments)).astype(np.int32)
         order = np.argsort(segment, kind="stable")
-        used, first = np.unique(segment[order], return_index=True)
+        placed = segment[order]
+        first = np.append(0, np.flatnonzero(np.diff(placed)) + 1)
+        used = placed[first]
         content = np.add.reduceat(mixed(items[order] ^ SEEDS[0]), first)
-        keys.append(mixed(content + used * SEEDS[1] + np.uint64(k) * SEEDS[2]))
+        keys.append(mixed(content + used.astype(np.uint64) * SEEDS[1] + np.uint64(k) * SEEDS[2]))
         # Sets that are equal in empty segments alone share so many of those.
-        empty = np.setdiff1d(np.arange(segments), used.astype(np.int64))
-        if len(empty) >= spare:
+        if segments - len(used) >= spare:
+            empty = np.setdiff1d(np.arange(segments), used)
             keys.append(np.array([hash((k, *c)) % (1 << 63) for c in combinations(empty.tolist(), spare)], np.uint64))
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
