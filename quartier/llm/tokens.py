@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -24,6 +25,7 @@ from tokenizers import Tokenizer
 
 from quartier.llm.corpus import run_dir, stored, whole_text
 from quartier.llm.files import locate, new_file
+from quartier.llm.hashing import text_chunks
 
 SKIPPABLE = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1
@@ -32,92 +34,133 @@ ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 # Stands for a null document id in a file.
 NO_ID = -(1 << 63)
 
-# Words whose ids a worker remembers; reaching twice as many, it forgets those
-# that it has not met lately.
-CACHED_WORDS = 400_000
+# Stems whose ids a worker remembers; with more it starts anew, so its memory stays small.
+CACHED_STEMS = 600_000
+# Bytes of text encoded at a time; a longer text is encoded on its own.
+CHUNK_BYTES = 4 << 20
 # Stands between words that are encoded in one call.
 _MARK = "|"
+# Words that differ from their stem in case or in a stop at the end alone.
+_INFLECTED = "^[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+[.,]?$"
 
 
 def _checksum(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) & 0xFFFFFFFF
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of several runs, one after another."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    # Runs between spaces and line feeds, and the position of each text's first one.
+    inside = (data != 0x20) & (data != 0x0A)
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    before, after = edge[:-1].copy(), edge[1:].copy()
+    before[1:] |= ~inside[:-1]
+    after[:-1] |= ~inside[1:]
+    starts, ends = np.flatnonzero(inside & before), np.flatnonzero(inside & after)
+    places = np.append(0, np.cumsum(ends + 1 - starts)).astype(np.int64)
+    return (pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(places), pa.py_buffer(data[inside])),
+            np.searchsorted(starts, offsets))
+
+
 class Encoder:
     """Encodes whole texts with a tokenizer file, as little-endian 32-bit ids.
 
     For a tokenizer that drops white space, each word's ids do not depend on
-    its neighbours; then words are encoded once and looked up after that. If
-    it also ignores case and sets punctuation apart, ``The`` and ``the.`` are
-    made from the ids of ``the``. Any other tokenizer gets the texts as they
-    are.
+    its neighbours; then the distinct words of many texts are encoded once and
+    the texts are put together from their ids, column by column. If it also
+    ignores case and sets punctuation apart, ``The`` and ``the.`` are made from
+    the ids of ``the``. Any other tokenizer gets the texts as they are.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
         parts = [self._ids(w) for w in ("ab", "cd", "ef.", _MARK)]
         self.by_word = self._ids(f" ab  cd\nef. {_MARK} ") == b"".join(parts) and len(parts[-1]) == 4
         self.mark = int.from_bytes(parts[-1][:4], "little")
-        self.stops = {c: self._ids(c) for c in ".,"}
-        self.by_stem = self.by_word and all(
+        stops = [self._ids(c) for c in ".,"]
+        self.by_stem = self.by_word and all(len(i) == 4 for i in stops) and all(
             self._ids(f"Ab{c} \u00c9t\u00e9{c}") == self._ids("ab") + i + self._ids("\u00e9t\u00e9") + i
-            for c, i in self.stops.items())
+            for c, i in zip(".,", stops, strict=True))
+        self.stops = np.frombuffer(b"".join(stops), "<u4")[:2]
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all stems and their ids."""
+        # A stem's place, and there its first id and their number in one long array.
+        self.known: dict[str, int] = {}
+        self.flat, self.first, self.size = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _encode(self, words: list[str]) -> None:
-        for start in range(0, len(words), 2000):
-            some = words[start:start + 2000]
-            joined = f" {_MARK} ".join(some)
-            batch = self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)
-            ids = np.array(batch[0].ids, "<u4")
-            ends = np.append(np.flatnonzero(ids == self.mark), len(ids)) * 4
-            data, at = ids.tobytes(), 0
-            for word, end in zip(some, ends.tolist(), strict=True):
-                self.known[word] = data[at:end]
-                at = end + 4
-
-    def _recall(self, words: set[str]) -> set[str]:
-        # Of new words those that an older generation does not hold either.
-        for word in words & self.older.keys():
-            self.known[word] = self.older[word]
-        return words - self.older.keys()
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known, self.older = {}, self.known
-        words = self._recall(words - self.known.keys())
-        marked = {w for w in words if _MARK in w}
-        self.known.update((w, self._ids(w)) for w in marked)
-        made = {}
-        if self.by_stem:
-            for word in words - marked:
-                stem = word[:-1] if word[-1:] in self.stops else word
-                # The final sigma is the one letter whose lower case depends on its place.
-                if stem.isalpha() and "\u03a3" not in stem and (low := stem.lower()) != word:
-                    made[word] = low
-        stems = (words - marked - made.keys()) | set(made.values())
-        self._encode(list(self._recall(stems - self.known.keys())))
-        for word, low in made.items():
-            self.known[word] = self.known[low] + self.stops.get(word[-1], b"")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _learn(self, stems: list[str]) -> None:
+        plain = [s for s in stems if _MARK not in s]
+        flat, sizes = [], []
+        for start in range(0, len(plain), 2000):
+            joined = f" {_MARK} ".join(plain[start:start + 2000])
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.append(np.flatnonzero(ids == self.mark), len(ids))
+            sizes.append(np.diff(ends, prepend=-1) - 1)
+            flat.append(ids[ids != self.mark])
+        for stem in stems:
+            if _MARK in stem:
+                plain.append(stem)
+                flat.append(np.frombuffer(self._ids(stem), "<u4"))
+                sizes.append(np.array([len(flat[-1])]))
+        self.known.update(zip(plain, range(len(self.known), len(self.known) + len(plain)), strict=True))
+        new = np.concatenate(sizes)
+        self.first = np.append(self.first, len(self.flat) + np.cumsum(new) - new)
+        self.size, self.flat = np.append(self.size, new), np.concatenate([self.flat, *flat])
+
+    def _stems(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        # Each word's stem, and which stop follows it (-1: none).
+        stop = np.full(len(words), -1)
+        if not self.by_stem:
+            return words, stop
+        inflected = pc.match_substring_regex(words, _INFLECTED)
+        for k, c in enumerate(".,"):
+            stop[pc.and_(inflected, pc.ends_with(words, c)).to_numpy(zero_copy_only=False)] = k
+        return pc.if_else(inflected, pc.utf8_lower(pc.utf8_rtrim(words, ".,")), words), stop
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text."""
         if not self.by_word:
-            return [self._ids(t) for t in texts]
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn(set().union(*split))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            yield from (self._ids(t) for t in texts.to_pylist())
+            return
+        for _, data, offsets in text_chunks(texts, CHUNK_BYTES):
+            words, first = _words(data, offsets)
+            words = words.dictionary_encode()
+            place = words.indices.to_numpy()
+            stems, stop = self._stems(words.dictionary)
+            stems = stems.dictionary_encode()
+            names = stems.dictionary.to_pylist()
+            if len(self.known) > CACHED_STEMS:
+                self.forget()
+            if new := [s for s in names if s not in self.known]:
+                self._learn(new)
+            stem = np.array([self.known[s] for s in names], np.int64)[stems.indices.to_numpy()]
+            # The ids of every distinct word, then of all words in their order.
+            sizes = self.size[stem] + (stop >= 0)
+            ends = np.cumsum(sizes)
+            table = np.zeros(sizes.sum(), "<u4")
+            table[_ranges(ends - sizes, self.size[stem])] = self.flat[_ranges(self.first[stem], self.size[stem])]
+            table[ends[stop >= 0] - 1] = self.stops[stop[stop >= 0]]
+            ids = table[_ranges((ends - sizes)[place], sizes[place])].tobytes()
+            cuts = 4 * np.append(0, np.cumsum(sizes[place]))[first]
+            yield from (ids[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
 
 
 _encoders: dict[str, Encoder] = {}
 
 
 def _encoder(path: str) -> Encoder:
-    # A worker process keeps its encoder, with the words it knows, between tasks.
+    # A worker process keeps its tokenizer between tasks.
     if path not in _encoders:
         _encoders[path] = Encoder(path)
     return _encoders[path]
@@ -203,14 +246,14 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
         with new_file(path) as out:
             writer = FileWriter(out)
             while batch is not None:
-                for start in range(0, len(batch), 500):
-                    part = batch.slice(start, 500)
-                    texts = part.column("text").to_pylist()
-                    for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
-                        tokens += len(ids) // 4 + 1
-                        writer.add(doc_id, ids + end)
+                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text")), strict=True):
+                    tokens += len(ids) // 4 + 1
+                    writer.add(doc_id, ids + end)
                 batch = next(batches, None)
             writer.close()
+        # Idle workers hold no memory that other work on the machine needs.
+        encoder.forget()
+        pa.default_memory_pool().release_unused()
         yield pa.RecordBatch.from_pylist([{"path": path, "shard": shard, "n_documents": len(writer.ids),
                                            "n_tokens": tokens}])
 

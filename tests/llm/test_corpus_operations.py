@@ -11,6 +11,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -161,7 +162,9 @@ def test_encoder_equals_whole_text_encoding():
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         path = os.path.join(os.environ["TOKENIZER_DIR"], name)
         encoder = tokens.Encoder(path)
-        assert encoder.encode(texts) == [encoder._ids(t) for t in texts]
+        for _ in range(2):
+            assert list(encoder.encode(pa.array(texts))) == [encoder._ids(t) for t in texts]
+        assert list(encoder.encode(pa.array([], pa.string()))) == []
 
 
 def test_archives_round_trip(spark):
