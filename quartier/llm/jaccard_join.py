@@ -34,8 +34,9 @@ from quartier.operators.components import connected_components
 from quartier.llm.corpus import stored, whole_text, with_ids
 from quartier.llm.hashing import SEEDS, mixed, shingle_sets, text_chunks
 
-# Documents that one task compares with each other.
-LEAF = 256
+# Documents that one task compares with each other, and elements of their sets.
+LEAF = 4096
+LEAF_ELEMENTS = 1_000_000
 PIVOTS = 3
 # A part of a region with more than this share of it counts as not split.
 SPLIT = 0.75
@@ -106,7 +107,7 @@ def _set_rows(size: int, percent: int):
 def _distances(size: int, percent: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            apart, linked = np.zeros(len(batch)), np.zeros(len(batch), bool)
+            apart, linked, n = np.zeros(len(batch)), np.zeros(len(batch), bool), np.zeros(len(batch), np.int64)
             pivots = text_chunks(batch.column("pivot_text"), 1)
             last, pivot = None, None
             for i, (_, data, offsets) in enumerate(text_chunks(batch.column("text"), 1)):
@@ -116,9 +117,10 @@ def _distances(size: int, percent: int):
                 items = next(iter(shingle_sets(data, offsets, size)))
                 both = len(np.intersect1d(items, pivot, assume_unique=True))
                 union = max(1, len(items) + len(pivot) - both)
-                apart[i], linked[i] = 1 - both / union, 100 * both >= percent * union
-            yield pa.RecordBatch.from_arrays([batch.column("pivot"), batch.column("node"), pa.array(apart), pa.array(linked)],
-                                             ["pivot", "node", "apart", "linked"])
+                apart[i], linked[i], n[i] = 1 - both / union, 100 * both >= percent * union, len(items)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("pivot"), batch.column("node"), pa.array(apart), pa.array(linked), pa.array(n)],
+                ["pivot", "node", "apart", "linked", "elements"])
     return rows
 
 
@@ -130,9 +132,10 @@ def _compare(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
         pairs.join(texts.withColumnRenamed("doc_id", "node"), "node")
         .join(texts.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
         .select("pivot", "node", "text", "pivot_text")
-        .mapInArrow(_distances(size, percent), "pivot long, node long, apart double, linked boolean")
+        .mapInArrow(_distances(size, percent), "pivot long, node long, apart double, linked boolean, elements long")
         .groupBy("pivot", "node").agg(F.min("apart").alias("near"), F.max("apart").alias("far"),
-                                      F.bool_or("linked").alias("linked")), "jaccard-distances")
+                                      F.bool_or("linked").alias("linked"), F.max("elements").alias("elements")),
+        "jaccard-distances")
 
 
 def joined(sets: list[np.ndarray], nodes: np.ndarray, groups: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -164,7 +167,9 @@ def _join_region(size: int, percent: int):
 
 
 def _open(regions: DataFrame, groups: DataFrame, reach: float) -> DataFrame:
-    """Members of regions that hold several groups; adds ``component`` and the region's size ``n``.
+    """Members of regions that hold several groups.
+
+    Adds ``component``, the region's size ``n`` and whether it is ``small`` enough for one task.
 
     Members of the pivot's own group stay where another group's member may
     lie within ``reach`` of them.
@@ -177,19 +182,22 @@ def _open(regions: DataFrame, groups: DataFrame, reach: float) -> DataFrame:
     rows = (rows.withColumn("nearest", F.min(F.when(~F.col("own"), F.col("near"))).over(region))
             .filter(~F.col("own") | (F.col("far") + reach + ROUNDING >= F.col("nearest"))))
     several = F.min("component").over(region) < F.max("component").over(region)
-    return (rows.withColumn("several", several).withColumn("n", F.count("*").over(region))
+    size, elements = F.count("*").over(region), F.sum("elements").over(region)
+    return (rows.withColumn("several", several).withColumn("n", size)
+            .withColumn("small", (size <= LEAF) & (elements <= LEAF_ELEMENTS))
             .filter("several").drop("own", "nearest", "several"))
 
 
-def _blocks(members: DataFrame, size: int) -> DataFrame:
+def _blocks(members: DataFrame) -> DataFrame:
     """Deal members of large regions out so that any two of different groups meet in a block.
 
     A region's largest group need not meet itself: its parts only meet those of the others.
     """
-    groups = members.groupBy("region", "component").agg(F.count("*").alias("n")).groupBy("region").agg(
-        F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("top"))
-    groups = groups.selectExpr("region", "top.component AS main", f"ceil((all - top.n) / {size}) AS rest",
-                               f"ceil(top.n / {size}) AS mains")
+    groups = members.groupBy("region", "component").agg(F.count("*").alias("n"), F.sum("elements").alias("elements")).groupBy(
+        "region").agg(F.sum("n").alias("n"), F.sum("elements").alias("elements"), F.max(F.struct("n", "component", "elements")).alias("top"))
+    parts = lambda n, elements: f"greatest(1, ceil(2 * ({n}) / {LEAF}), ceil(2 * ({elements}) / {LEAF_ELEMENTS}))"
+    groups = groups.selectExpr("region", "top.component AS main", f"{parts('n - top.n', 'elements - top.elements')} AS rest",
+                               f"{parts('top.n', 'top.elements')} AS mains")
     part = "if(component = main, rest + pmod(xxhash64(node), mains), pmod(xxhash64(node), rest))"
     return (members.drop("n").join(groups, "region").selectExpr("*", f"{part} AS part")
             .selectExpr("*", "explode(sequence(0L, if(component = main, rest, rest + mains) - 1)) AS other")
@@ -222,34 +230,34 @@ def jaccard_groups(docs: DataFrame, threshold: float = 0.85, size: int = 4) -> D
 
     found = _compare(pairs, docs, size, percent)
     links = found.filter("linked").select("pivot", "node")
-    centre = found.select("pivot").distinct().selectExpr("pivot AS region", "pivot", "pivot AS node", "0D AS near", "0D AS far")
-    regions = found.selectExpr("pivot AS region", "pivot", "node", "near", "far").unionByName(centre)
+    centre = found.select("pivot").distinct().selectExpr("pivot AS region", "pivot", "pivot AS node", "0D AS near", "0D AS far", "0L AS elements")
+    regions = found.selectExpr("pivot AS region", "pivot", "node", "near", "far", "elements").unionByName(centre)
     regions = regions.withColumn("before", F.lit(None).cast("double"))
     groups = connected_components(links)
     while True:
         members = stored(_open(regions, groups, reach), "jaccard-regions")
-        whole = members.filter(F.col("n") <= LEAF).select("region", "node", "component")
-        stuck = (F.col("n") > LEAF) & F.coalesce(F.col("n") > SPLIT * F.col("before"), F.lit(False))
-        leaves = stored(whole.unionByName(_blocks(members.filter(stuck), LEAF // 2)), "jaccard-leaves")
+        whole = members.filter("small").select("region", "node", "component")
+        stuck = ~F.col("small") & F.coalesce(F.col("n") > SPLIT * F.col("before"), F.lit(False))
+        leaves = stored(whole.unionByName(_blocks(members.filter(stuck))), "jaccard-leaves")
         texts = with_ids(docs, leaves.select("node")).distinct().withColumnRenamed("doc_id", "node")
         links = stored(links.union(leaves.join(texts, "node").groupBy("region").applyInArrow(
             _join_region(size, percent), "a long, b long")), "jaccard-links")
-        large = members.filter((F.col("n") > LEAF) & ~stuck)
+        large = members.filter(~F.col("small") & ~stuck)
         if large.isEmpty():
             break
         # New pivots: the one nearest to the old pivot, often the text the others were made from, and some at random.
         some = [F.min_by("node", F.when(F.col("node") != F.col("pivot"), F.col("far")))]
         some += [F.min_by("node", F.xxhash64("node", "region", F.lit(k))) for k in range(PIVOTS - 1)]
         pivots = large.groupBy("region").agg(F.array_distinct(F.array_compact(F.array(*some))).alias("pivots"))
-        pairs = stored(large.select("region", "node", "n").join(pivots, "region")
-                       .select("region", "node", "n", F.explode("pivots").alias("pivot")), "jaccard-pairs")
+        pairs = stored(large.select("region", "node", "n", "elements").join(pivots, "region")
+                       .select("region", "node", "n", "elements", F.explode("pivots").alias("pivot")), "jaccard-pairs")
         found = _compare(pairs.filter("node != pivot").select("pivot", "node").distinct(), docs, size, percent)
         links = links.union(found.filter("linked").select("pivot", "node"))
         groups = connected_components(links)
         home = F.min("far").over(Window.partitionBy("region", "node"))
-        regions = (pairs.join(found.drop("linked"), ["pivot", "node"], "left").na.fill(0.0, ["near", "far"])
+        regions = (pairs.join(found.drop("linked", "elements"), ["pivot", "node"], "left").na.fill(0.0, ["near", "far"])
                    .withColumn("home", home).filter(F.col("near") <= F.col("home") + 2 * reach + ROUNDING)
-                   .select(F.xxhash64("region", "pivot").alias("region"), "pivot", "node", "near", "far",
+                   .select(F.xxhash64("region", "pivot").alias("region"), "pivot", "node", "near", "far", "elements",
                            F.col("n").cast("double").alias("before")))
 
     return (rows.select("doc_id", "n_shingles", "set_a", "set_b").join(sets, ["set_a", "set_b"], "left")
