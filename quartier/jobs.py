@@ -221,7 +221,7 @@ def wide_zone_map(spark: SparkSession, tables_dir: str, lang: str = "en") -> Dat
     """One row per zone: its polygon and a count column per listed category, named in ``lang``."""
     t = Tables(spark, tables_dir)
     wide = zn.dense_zone_matrix(t.zones(), _zone_counts(t), lbl.listed_category_keys(t.labels()))
-    return lbl.translate_columns(wide, t.labels(), lang)
+    return lbl.translate_columns(wide, t.labels(), lang, lambda *counts: sum(counts[1:], counts[0]))
 
 
 def zone_means(spark: SparkSession, tables_dir: str) -> DataFrame:

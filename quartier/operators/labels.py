@@ -107,13 +107,20 @@ def listed_category_keys(labels: DataFrame) -> list[str]:
     return [r["key"] for r in keys.collect()]
 
 
-def translate_columns(wide: DataFrame, labels: DataFrame, lang: str) -> DataFrame:
+def translate_columns(wide: DataFrame, labels: DataFrame, lang: str, combine=F.greatest) -> DataFrame:
     """Rename category columns of a wide table to their labels in ``lang``.
 
     The renaming map is read from the label table (one row per listed
     category); columns that are not listed categories keep their names.
+    Categories with the same label, upper and lower case aside, become one
+    column: ``combine`` makes its value from theirs (the largest by default).
     """
     names = {r["key"]: r["label"] for r in
              labels.filter((F.col("kind") == "category") & (F.col("lang") == lang))
              .select("key", "label").distinct().collect()}
-    return wide.withColumnsRenamed({c: names[c] for c in wide.columns if c in names})
+    columns: dict[str, list[str]] = {}
+    for c in wide.columns:
+        columns.setdefault(names.get(c, c).lower(), []).append(c)
+    return wide.select(*[
+        (F.col(f"`{same[0]}`") if len(same) == 1 else combine(*[F.col(f"`{c}`") for c in same]))
+        .alias(names.get(same[0], same[0])) for same in columns.values()])

@@ -72,9 +72,9 @@ def read_incident_csv(spark: SparkSession, path: str, strict: bool = True,
     date_text = text(FIELDS["event_date"])
     date = parse_date(date_text)
     if strict:
-        date = F.when(date_text.isNotNull() & date.isNull(), F.raise_error(F.concat(
-            F.lit("malformed date in "), F.col("_file"), F.lit(": "), date_text
-        )).cast("date")).otherwise(date)
+        # A filter, unlike a column, cannot be pruned away, so counting the rows checks them too.
+        raw = raw.filter(F.when(date_text.isNotNull() & date.isNull(), F.raise_error(F.concat(
+            F.lit("malformed date in "), F.col("_file"), F.lit(": "), date_text)).cast("boolean")).otherwise(F.lit(True)))
     district, lon, lat = text(FIELDS["district"]), text(FIELDS["lon"]), text(FIELDS["lat"])
     return raw.select(
         F.col("_file").alias("file_name"),

@@ -9,6 +9,7 @@ import pytest
 
 from quartier import jobs
 from quartier.operators import changes, labels as lbl, zones
+from quartier.schema import LABELS
 from quartier.sources.csv_files import read_incident_csv
 from quartier.sources.tables import Tables
 
@@ -38,6 +39,9 @@ def test_csv_malformed_date(spark, scratch):
                               "Méfait,2019/05/03,soir,29,1.0,2.0,-73.5,45.5"])
     with pytest.raises(Exception, match="malformed date in .*c.csv"):
         read_incident_csv(spark, scratch).collect()
+    for rows in (read_incident_csv(spark, scratch), read_incident_csv(spark, scratch).select("category")):
+        with pytest.raises(Exception, match="malformed date"):
+            rows.count()
     assert read_incident_csv(spark, scratch, strict=False).first().event_date is None
 
 
@@ -68,6 +72,16 @@ def test_slug_and_translated_columns(spark, small_dir):
                                                               "Theft from a vehicle"]
 
 
+def test_categories_with_one_label_share_a_column(spark, scratch):
+    labels = spark.createDataFrame([("en", "category", k, v, i) for i, (k, v) in enumerate(
+        [("a", "Theft"), ("b", "Mischief"), ("c", "theft")])], LABELS)
+    wide = spark.createDataFrame([(1, 2, 3, 4), (2, None, 5, 6)], "zone_id long, a long, b long, c long")
+    found = lbl.translate_columns(wide, labels, "en")
+    found.write.parquet(f"{scratch}/wide")
+    assert found.columns == ["zone_id", "Theft", "Mischief"] and {tuple(r) for r in found.collect()} == {(1, 4, 3), (2, 6, 5)}
+    assert lbl.translate_columns(wide, labels, "en", lambda x, y: x + y).first().Theft == 6
+
+
 def test_wide_tables_are_labelled_and_agree_with_the_long_ones(spark, small_dir):
     labels = {(r.lang, r.key): r.label for r in Tables(spark, small_dir).labels().filter("kind = 'category'").collect()}
     cells = {(r.zone_id, r.category): r.incidents for r in jobs.zone_heatmap(spark, small_dir).collect()}
