@@ -401,7 +401,7 @@ def wide_change_map(spark: SparkSession, tables_dir: str, lang: str = "en") -> D
     flagged = changes.significant_changes(changes.window_counts(t.incidents(), t.zones()))
     listed = lbl.listed_category_keys(t.labels())
     wide = changes.change_pivot(flagged.filter(F.col("category").isin(listed)), listed)
-    return lbl.translate_columns(wide, t.labels(), lang)
+    return lbl.translate_columns(wide, t.labels(), lang, changes.largest_change)
 
 
 def zone_change_features(spark: SparkSession, tables_dir: str) -> DataFrame:

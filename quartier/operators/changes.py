@@ -12,7 +12,7 @@ the counts use two independent conditions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartier.functions.dates import prior_end, prior_start, recent_start
@@ -222,3 +222,11 @@ FROM counts
 def change_pivot(changes: DataFrame, categories: list[str]) -> DataFrame:
     """One row per flagged zone, one percent-change column per category (null where not flagged)."""
     return changes.groupBy("zone_id").pivot("category", categories).agg(F.max("pct_change"))
+
+
+def largest_change(*changes: Column) -> Column:
+    """The change furthest from zero, ignoring nulls."""
+    first, *others = changes
+    for c in others:
+        first = F.when(first.isNull() | (F.abs(c) > F.abs(first)), c).otherwise(first)
+    return first

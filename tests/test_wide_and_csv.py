@@ -80,6 +80,8 @@ def test_categories_with_one_label_share_a_column(spark, scratch):
     found.write.parquet(f"{scratch}/wide")
     assert found.columns == ["zone_id", "Theft", "Mischief"] and {tuple(r) for r in found.collect()} == {(1, 4, 3), (2, 6, 5)}
     assert lbl.translate_columns(wide, labels, "en", lambda x, y: x + y).first().Theft == 6
+    drops = spark.createDataFrame([(-30.0, None, 20.0), (None, 5.0, 25.0)], "a double, b double, c double")
+    assert [r.Theft for r in lbl.translate_columns(drops, labels, "en", changes.largest_change).collect()] == [-30, 25]
 
 
 def test_wide_tables_are_labelled_and_agree_with_the_long_ones(spark, small_dir):
