@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,9 @@ ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 # Stands for a null document id in a file.
 NO_ID = -(1 << 63)
 
-# Stems whose ids a worker remembers; with more it starts anew, so its memory stays small.
+# Stems whose ids a worker remembers within a task, and those it keeps beyond.
 CACHED_STEMS = 600_000
+KEPT_STEMS = 100_000
 # Bytes of text encoded at a time; a longer text is encoded on its own.
 CHUNK_BYTES = 4 << 20
 # Stands between words that are encoded in one call.
@@ -88,14 +90,17 @@ class Encoder:
             self._ids(f"Ab{c} \u00c9t\u00e9{c}") == self._ids("ab") + i + self._ids("\u00e9t\u00e9") + i
             for c, i in zip(".,", stops, strict=True))
         self.stops = np.frombuffer(b"".join(stops), "<u4")[:2]
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop all stems and their ids."""
         # A stem's place, and there its first id and their number in one long array.
         self.known: dict[str, int] = {}
         self.flat, self.first, self.size = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int64)
 
+    def trim(self) -> None:
+        """Keep only the stems met first, which are mostly common ones, and their ids."""
+        self.known = dict(islice(self.known.items(), KEPT_STEMS))
+        n = len(self.known)
+        self.flat = self.flat[:int(self.size[:n].sum())].copy()
+        self.first, self.size = self.first[:n].copy(), self.size[:n].copy()
+
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
@@ -141,7 +146,7 @@ class Encoder:
             stems = stems.dictionary_encode()
             names = stems.dictionary.to_pylist()
             if len(self.known) > CACHED_STEMS:
-                self.forget()
+                self.trim()
             if new := [s for s in names if s not in self.known]:
                 self._learn(new)
             stem = np.array([self.known[s] for s in names], np.int64)[stems.indices.to_numpy()]
@@ -160,7 +165,7 @@ _encoders: dict[str, Encoder] = {}
 
 
 def _encoder(path: str) -> Encoder:
-    # A worker process keeps its tokenizer between tasks.
+    # A worker process keeps its encoder, with common stems, between tasks.
     if path not in _encoders:
         _encoders[path] = Encoder(path)
     return _encoders[path]
@@ -251,8 +256,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
                     writer.add(doc_id, ids + end)
                 batch = next(batches, None)
             writer.close()
-        # Idle workers hold no memory that other work on the machine needs.
-        encoder.forget()
+        # Idle workers hold little memory that other work on the machine needs.
+        encoder.trim()
         pa.default_memory_pool().release_unused()
         yield pa.RecordBatch.from_pylist([{"path": path, "shard": shard, "n_documents": len(writer.ids),
                                            "n_tokens": tokens}])

@@ -157,13 +157,15 @@ def test_token_files_round_trip(docs, empty):
     assert tokens.read_token_files(tokens.write_token_files(empty, path, 2)).count() == 0
 
 
-def test_encoder_equals_whole_text_encoding():
+def test_encoder_equals_whole_text_encoding(monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_STEMS", 5)
     texts = ["The the. THE, | a|b <|endoftext|> it's 12 ΣΑΣ. İx é  x\ty\x1cz", "", "Ünder. über,"]
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         path = os.path.join(os.environ["TOKENIZER_DIR"], name)
         encoder = tokens.Encoder(path)
         for _ in range(2):
             assert list(encoder.encode(pa.array(texts))) == [encoder._ids(t) for t in texts]
+            encoder.trim()
         assert list(encoder.encode(pa.array([], pa.string()))) == []
 
 
