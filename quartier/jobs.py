@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quartier.functions.dates import (iso_date, localized_date, month_cutoff, month_end,
                                       week_end)
 from quartier.operators import changes, counts, filters, forecast, hotspots, labels as lbl, near_repeats as near
-from quartier.operators import quality, rates, series
+from quartier.operators import nearest, overlaps, quality, rates, records, series
 from quartier.operators import shifts as shf
 from quartier.operators import zones as zn
 from quartier.operators.spatial import DEFAULT_TILE_SIZE, point_in_zone_join as _pip
@@ -426,6 +426,24 @@ def citywide_yoy_changes(spark: SparkSession, tables_dir: str, months: int = 3)
     return changes.citywide_changes(Tables(spark, tables_dir).incidents(), months)
 
 
+def nearest_zone_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest zone and distance of each usable point that lies in no zone."""
+    t = Tables(spark, tables_dir)
+    return nearest.nearest_zone_join(t.incidents(), t.zones())
+
+
+def zone_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overlapping zones, the ground they share and the incidents counted in both."""
+    t = Tables(spark, tables_dir)
+    return overlaps.zone_overlaps(t.incidents(), t.zones())
+
+
+def record_months(spark: SparkSession, tables_dir: str, min_months: int = 12, min_count: int = 10) -> DataFrame:
+    """Months with a category's highest count for a year or more, city-wide and per zone."""
+    t = Tables(spark, tables_dir)
+    return records.record_months(t.incidents(), t.zones(), min_months, min_count)
+
+
 # -- charts and reports -------------------------------------------------------------
 
 def line_chart_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -568,6 +586,13 @@ def stream_category_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents_stream.stream_category_alerts(stream, lbl.listed_categories(t.labels()), out)
 
 
+def stream_unusual_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days with far more incidents of a category than usual, alarmed as rows stream in."""
+    t = Tables(spark, tables_dir)
+    out = output_dir(spark, "stream_unusual_days", tables_dir)
+    return incidents_stream.stream_unusual_days(incidents_stream.incident_stream(spark, t.path("crime_reports")), out)
+
+
 def landing_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous ingest of landed extract lines, resuming after stops."""
     t = Tables(spark, tables_dir)

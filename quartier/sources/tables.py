@@ -21,16 +21,9 @@ def read_incidents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema.INCIDENTS).parquet(path)
 
 
-def read_zones(spark: SparkSession, path: str, check_keys: bool = False) -> DataFrame:
-    """Zone polygons: ``zone_id, rings, pop``.
-
-    With ``check_keys`` the result fails when computed if a ``zone_id`` is
-    null or repeated; the check is part of the plan, not a separate pass.
-    """
-    zones = spark.read.schema(schema.ZONES).parquet(path)
-    if not check_keys:
-        return zones
-    copies = F.count(F.lit(1)).over(Window.partitionBy("zone_id"))
+def with_unique_keys(zones: DataFrame, keys: list[str]) -> DataFrame:
+    """``zones``, failing when computed if a ``zone_id`` is null or ``keys`` repeat."""
+    copies = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     return (zones
             .withColumn("_copies", copies)
             # A filter, unlike a column, cannot be pruned away.
@@ -43,6 +36,16 @@ def read_zones(spark: SparkSession, path: str, check_keys: bool = False) -> Data
             .drop("_copies"))
 
 
+def read_zones(spark: SparkSession, path: str, check_keys: bool = False) -> DataFrame:
+    """Zone polygons: ``zone_id, rings, pop``.
+
+    With ``check_keys`` the result fails when computed if a ``zone_id`` is
+    null or repeated; the check is part of the plan, not a separate pass.
+    """
+    zones = spark.read.schema(schema.ZONES).parquet(path)
+    return with_unique_keys(zones, ["zone_id"]) if check_keys else zones
+
+
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
     """Display labels: ``lang, kind, key, label, position``, one row per lang, kind and key."""
     return (spark.read.schema(schema.LABELS).parquet(path)

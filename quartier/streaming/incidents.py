@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from quartier import schema
 from quartier.operators.spatial import DEFAULT_TILE_SIZE
+from quartier.operators.unusual_days import unusual_days
 from quartier.operators.zones import matched_rows, zone_heatmap
 from quartier.streaming.updates import FILES_PER_BATCH, UpdateLog, run_until_caught_up, source_pattern
 
@@ -33,6 +34,11 @@ CATEGORY_ALERTS = T.StructType([T.StructField("category", T.StringType()),
                                 T.StructField("first_row_id", T.LongType()),
                                 T.StructField("incidents", T.LongType())])
 
+DAILY_COUNTS = T.StructType([T.StructField("category", T.StringType()),
+                             T.StructField("event_date", T.DateType()),
+                             T.StructField("incidents", T.LongType())])
+UNUSUAL_DAYS = T.StructType(DAILY_COUNTS.fields + [T.StructField("expected", T.DoubleType())])
+
 
 def incident_stream(spark: SparkSession, path: str,
                     max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
@@ -118,3 +124,35 @@ def stream_category_alerts(stream: DataFrame, listed: DataFrame, out_dir: str) -
 
     _run(unlisted, sink, f"{out_dir}/checkpoint", on_batch=alert_new)
     return sink.current(spark)
+
+
+def stream_unusual_days(stream: DataFrame, out_dir: str, weeks: int = 8, min_score: float = 3,
+                        min_pct: float = 20) -> DataFrame:
+    """Raise an alarm for days with far more incidents than usual (see ``unusual_days``).
+
+    After each micro-batch, all days are judged anew by the counts known by
+    then, so a late row can raise an alarm or withdraw one. The alarms that
+    stand are written to ``out_dir/alarms``, and changes are logged. A replay
+    overwrites what the same micro-batch wrote. Returns the alarms that stand
+    after all available rows.
+    """
+    counts = (stream.filter(F.col("category").isNotNull() & F.col("event_date").isNotNull())
+              .groupBy("category", "event_date").agg(F.count(F.lit(1)).alias("incidents")))
+    sink = UpdateLog(f"{out_dir}/updates", ["category", "event_date"], DAILY_COUNTS)
+    alarms = UpdateLog(f"{out_dir}/alarms", ["category", "event_date"], UNUSUAL_DAYS)
+    spark = stream.sparkSession
+
+    def standing(daily: DataFrame) -> DataFrame:
+        return unusual_days(daily, weeks, min_score, min_pct)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sink.write(batch, batch_id)
+        alarms.write(standing(sink.current(spark, before_batch=batch_id + 1)), batch_id)
+        history = alarms.history(spark)
+        now, before = (history.filter(F.col("batch_id") == k).select("category", "event_date")
+                       for k in (batch_id, batch_id - 1))
+        log.warning("unusual days: %d alarms raised, %d withdrawn", now.subtract(before).count(),
+                    before.subtract(now).count())
+
+    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(handle), f"{out_dir}/checkpoint")
+    return standing(sink.current(spark))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quartier import jobs
 from quartier.operators.labels import listed_categories
+from quartier.operators.unusual_days import unusual_days
 from quartier.sources import feed
 from quartier.sources.tables import Tables
 from quartier.streaming import incidents as stream_jobs
@@ -138,3 +139,18 @@ def test_landing_ingest_of_extracts_spread_over_landings(spark, small_dir, scrat
     parsed = feed.parse_lines(lines)
     assert _rows(result) == _rows(feed.parsed_incidents(parsed))
     assert _rows(landing.quarantined(spark, f"{out}/lines")) == _rows(feed.quarantined(parsed))
+
+
+def test_unusual_days_are_raised_and_withdrawn(spark, small_dir, scratch, caplog):
+    t = Tables(spark, small_dir)
+    parts = _split(t.incidents(), "row_id", 3, os.path.join(scratch, "parts"))
+    landing_dir, out = os.path.join(scratch, "landing"), os.path.join(scratch, "days")
+    with caplog.at_level(logging.WARNING, logger="quartier.streaming.incidents"):
+        for upto in (1, 3, 3):
+            _land(parts, landing_dir, upto)
+            stream = stream_jobs.incident_stream(spark, landing_dir, max_files_per_trigger=1)
+            result = stream_jobs.stream_unusual_days(stream, out)
+    daily = (t.incidents().filter("category IS NOT NULL AND event_date IS NOT NULL")
+             .groupBy("category", "event_date").agg(F.count("*").alias("incidents")))
+    assert _rows(result) == _rows(unusual_days(daily)) and result.count() > 0
+    assert sum("alarms raised" in r.getMessage() for r in caplog.records) == 3
