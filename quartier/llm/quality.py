@@ -5,7 +5,8 @@ or mostly repeats itself. The rest is judged against its own kind: for each
 language and source, the minimum covariance determinant estimates centre and
 scatter from the most concentrated part of the documents, so junk does not
 widen the norm it is judged by, and documents far from the centre by
-Mahalanobis distance are rejected.
+Mahalanobis distance are rejected. The fewer documents a source has, the more
+its language's estimate counts.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ FEATURES = {"symbols": 0.04, "word_length": 0.1, "repeated": 0.05, "marks": 0.08
 # Part of a group that the estimate is made from, and steps to find it.
 CORE = 0.5
 STEPS = 4
-# Groups with fewer documents are judged together with their language's other small ones.
-MIN_GROUP = 100
+# Documents at which a source's own estimate weighs as much as its language's.
+SHARED_WEIGHT = 100
 # Distance from the centre, in standard deviations, beyond which a document is rejected.
 CUTOFF = 8.0
 # Median of the chi-squared distribution with as many degrees of freedom as features.
@@ -98,50 +99,89 @@ def _distance(rows: DataFrame, names: list[str]) -> Column:
     return sum((x * x for x in z[1:]), z[0] * z[0])
 
 
-def _estimate(core: DataFrame, group: list[str], features: dict[str, float]) -> DataFrame:
-    # Mean and Cholesky factor of the covariance per group, as columns.
-    names = list(features)
-    table = core.groupBy(*group).agg(
+def _estimate(core: DataFrame, names: list[str]) -> DataFrame:
+    # Mean and covariance per group, as columns.
+    return core.groupBy("_group").agg(
         *[F.avg(x).alias(f"m_{i}") for i, x in enumerate(names)],
         *[F.covar_pop(x, names[j]).alias(f"c_{i}_{j}") for i, x in enumerate(names) for j in range(i + 1)])
-    for i, x in enumerate(names):
+
+
+def _factored(centre: DataFrame, features: dict[str, float]) -> DataFrame:
+    # Adds the Cholesky factor of the covariance widened by the least spreads.
+    for i, x in enumerate(features):
         for j in range(i + 1):
             rest = F.col(f"c_{i}_{j}") + (features[x] ** 2 if i == j else 0.0)
             for k in range(j):
                 rest -= F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
-            table = table.withColumn(f"l_{i}_{j}", F.sqrt(rest) if i == j else rest / F.col(f"l_{j}_{j}"))
-    return table.drop(*[f"c_{i}_{j}" for i in range(len(names)) for j in range(i + 1)])
+            centre = centre.withColumn(f"l_{i}_{j}", F.sqrt(rest) if i == j else rest / F.col(f"l_{j}_{j}"))
+    return centre
+
+
+def _first_estimates(rows: DataFrame, names: list[str]) -> DataFrame:
+    # The medians, once with no spread but the least and once with each feature's middle half.
+    quartiles = rows.groupBy("_group").agg(
+        *[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i, x in enumerate(names)])
+    spread = lambda i: F.pow((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349, F.lit(2)) * F.col("_group.start")
+    return quartiles.select(
+        "_group", *[F.col(f"q_{i}")[1].alias(f"m_{i}") for i in range(len(names))],
+        *[(spread(i) if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i in range(len(names)) for j in range(i + 1)])
+
+
+def robust_estimates(rows: DataFrame, features: dict[str, float] | None = None) -> DataFrame:
+    """Centre and scatter of the ``features`` for each value of the column ``of``.
+
+    The minimum covariance determinant is sought from two starts. Each
+    repeatedly estimates mean and covariance from the ``CORE`` part of the
+    group that is nearest to the last estimate, which never raises the
+    determinant; the smaller one is taken. Returns ``of, n, scale`` and the
+    estimate as columns ``m_i`` and ``c_i_j``; ``scale`` brings squared
+    distances to where a normal distribution's median would be, but never
+    below the features' least spread. Groups are only aggregated, never
+    gathered; null keys are a group of their own.
+    """
+    features = features or FEATURES
+    names = list(features)
+    keyed = rows.select(F.explode(F.array(*[F.struct("of", F.lit(s).alias("start")) for s in (0, 1)])).alias("_group"), *names)
+    centre = _first_estimates(keyed, names)
+    for step in range(STEPS + 1):
+        centre = stored(_factored(centre, features), "quality-centres")
+        near = (keyed.join(broadcast_if_small(centre), "_group")
+                .select("_group", *names, _distance(keyed, names).alias("_d")))
+        part = near.groupBy("_group").agg(F.percentile_approx("_d", CORE, 1000).alias("_most"), F.count("*").alias("n"))
+        if step < STEPS:
+            centre = _estimate(near.join(broadcast_if_small(part), "_group").filter("_d <= _most"), names)
+    volume = sum((F.log(f"l_{i}_{i}") for i in range(1, len(names))), F.log("l_0_0"))
+    scale = F.greatest(F.lit(1.0), F.col("_most") / _CHI2_MEDIAN[len(names)])
+    kept = [c for c in centre.columns if c[:2] in ("m_", "c_")]
+    best = F.min_by(F.struct("n", scale.alias("scale"), *kept), F.struct(volume, "_group.start"))
+    return (centre.join(part, "_group").groupBy(F.col("_group.of").alias("of")).agg(best.alias("_b"))
+            .select("of", "_b.*"))
 
 
-def robust_distances(rows: DataFrame, group: list[str], features: dict[str, float] | None = None) -> DataFrame:
-    """Add ``distance``: how unusual each row is within its group.
+def robust_distances(rows: DataFrame, features: dict[str, float] | None = None) -> DataFrame:
+    """Add ``distance``: how unusual each row is within its ``lang`` and ``source``.
 
-    Starts from the medians, then repeatedly estimates mean and covariance
-    from the ``CORE`` part of each group that is nearest to the last
-    estimate, which never raises the covariance's determinant. Distances are
-    scaled so that a normal distribution's median would be met, but never
-    shrink below the features' least spread. Groups are only aggregated,
-    never gathered; null keys are a group of their own.
+    A source's own estimate is blended with that of its whole language. Its
+    weight is ``n / (n + SHARED_WEIGHT)`` for ``n`` documents, so it grows
+    smoothly from none for a source without documents to nearly all.
     """
     features = features or FEATURES
     names = list(features)
-    keyed = rows.withColumn("_group", F.struct(*group))
-    centre = keyed.groupBy("_group").agg(
-        *[F.percentile_approx(x, 0.5, 1000).alias(f"m_{i}") for i, x in enumerate(names)],
-        *[F.lit(features[x] if i == j else 0.0).alias(f"l_{i}_{j}")
-          for i, x in enumerate(names) for j in range(i + 1)])
-    for step in range(STEPS + 1):
-        centre = broadcast_if_small(stored(centre, "quality-centres"))
-        near = keyed.join(centre, "_group").withColumn("_d", _distance(keyed, names))
-        part = near.groupBy("_group").agg(F.percentile_approx("_d", CORE, 1000).alias("_most"))
-        if step == STEPS:
-            break
-        part = broadcast_if_small(part)
-        core = near.select("_group", "_d", *names).join(part, "_group").filter("_d <= _most")
-        centre = _estimate(core, ["_group"], features)
-    scale = F.greatest(F.lit(1.0), F.col("_most") / _CHI2_MEDIAN[len(names)])
-    return (near.join(broadcast_if_small(part), "_group")
-            .withColumn("distance", F.sqrt(F.col("_d") / scale)).select(*rows.columns, "distance"))
+    own, whole = F.struct("lang", "source", F.lit(True).alias("own")), F.struct(
+        "lang", F.lit(None).cast("string").alias("source"), F.lit(False).alias("own"))
+    found = stored(robust_estimates(rows.select(F.explode(F.array(own, whole)).alias("of"), *names), features),
+                   "quality-estimates")
+    values = [c for c in found.columns if c not in ("of", "n")]
+    sources = found.filter("of.own").select(F.struct("of.lang", "of.source").alias("_group"), "n",
+                                            *[F.col(c).alias(f"own_{c}") for c in values])
+    languages = found.filter("NOT of.own").select(F.struct("of.lang").alias("_lang"), *values)
+    weight = F.col("n") / (F.col("n") + SHARED_WEIGHT)
+    blend = (sources.withColumn("_lang", F.struct("_group.lang")).join(languages, "_lang")
+             .select("_group", *[(weight * F.col(f"own_{c}") + (1 - weight) * F.col(c)).alias(c) for c in values]))
+    blend = stored(_factored(blend, features), "quality-blends")
+    return (rows.withColumn("_group", F.struct("lang", "source")).join(broadcast_if_small(blend), "_group")
+            .withColumn("distance", F.sqrt(_distance(rows, names) / F.col("scale")))
+            .select(*rows.columns, "distance"))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -152,18 +192,13 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     over ``MAX_REPEATED_PERCENT`` percent of them in repeated runs),
     ``distance`` within the language and source (null where the fixed limits
     fail), and ``kept``. Null languages and sources are groups of their own.
+    Repeated rows are judged and returned each time.
     """
     stats = stored(text_statistics(docs), "quality-statistics").withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     judged = with_features(stats.filter("NOT base_failed"))
-    sizes = judged.groupBy("lang", "source").agg(F.count("*").alias("_n")).select(
-        F.struct("lang", "source").alias("_of"), "_n")
-    # Small groups of one language share an estimate.
-    judged = (judged.withColumn("_of", F.struct("lang", "source")).join(broadcast_if_small(sizes), "_of")
-              .withColumn("_large", F.col("_n") >= MIN_GROUP)
-              .withColumn("_source", F.when(F.col("_large"), F.col("source"))).drop("_of", "_n"))
-    judged = robust_distances(judged, ["lang", "_source", "_large"]).select(*stats.columns, "distance")
+    judged = robust_distances(judged).select(*stats.columns, "distance")
     failed = stats.filter("base_failed").withColumn("distance", F.lit(None).cast("double"))
     return judged.union(failed).withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(True)))

@@ -43,7 +43,6 @@ MAX_LABELLED = 20_000
 BEGINNINGS = range(3, 10)
 MIN_DOCUMENTS = 8
 MIN_RATIO = 12
-MAX_TERMS = 2000
 NEAR_WORDS = 5
 # Words whose place in the lexicon a task remembers.
 REMEMBERED_WORDS = 300_000
@@ -61,7 +60,11 @@ def _terms(word: str) -> tuple[str, ...]:
 
 
 def typical_terms(labelled: DataFrame) -> list[str]:
-    """Terms of toxic texts (``text, toxic``) by how many of them hold each."""
+    """All typical terms of toxic texts (``text, toxic``).
+
+    Their number is bounded by the labelled rows: each term stands in
+    ``MIN_DOCUMENTS`` or more of them.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter(), Counter()
         for batch in batches:
@@ -78,8 +81,7 @@ def typical_terms(labelled: DataFrame) -> list[str]:
     found = (labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
              .mapInArrow(rows, "term string, toxic long, clean long")
              .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-             .filter((F.col("toxic") >= MIN_DOCUMENTS) & (ratio >= MIN_RATIO))
-             .orderBy(F.desc("toxic"), "term").limit(MAX_TERMS))
+             .filter((F.col("toxic") >= MIN_DOCUMENTS) & (ratio >= MIN_RATIO)))
     return [r.term for r in found.select("term").collect()]
 
 
