@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quartier.functions.dates import (iso_date, localized_date, month_cutoff, month_end,
                                       week_end)
 from quartier.operators import changes, counts, filters, forecast, hotspots, labels as lbl, near_repeats as near
-from quartier.operators import nearest, overlaps, quality, rates, records, series
+from quartier.operators import map_tiles, nearest, overlaps, quality, rates, records, series
 from quartier.operators import shifts as shf
 from quartier.operators import zones as zn
 from quartier.operators.spatial import DEFAULT_TILE_SIZE, point_in_zone_join as _pip
@@ -444,6 +444,12 @@ def record_months(spark: SparkSession, tables_dir: str, min_months: int = 12, mi
     return records.record_months(t.incidents(), t.zones(), min_months, min_count)
 
 
+def map_tile_pyramid(spark: SparkSession, tables_dir: str, min_zoom: int = 8, max_zoom: int = 18) -> DataFrame:
+    """Write incident counts per web-map tile, one folder per zoom; return what was written."""
+    tiles = map_tiles.tile_counts(Tables(spark, tables_dir).incidents(), min_zoom, max_zoom)
+    return map_tiles.write_tiles(tiles, output_dir(spark, "map_tile_pyramid", tables_dir))
+
+
 # -- charts and reports -------------------------------------------------------------
 
 def line_chart_payload(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from conftest import table_dirs
 from helpers import assert_same_rows, duckdb_rows, rows_of
 from quartier import jobs
 from quartier.functions import dates
-from quartier.operators import (changes, counts, filters, hotspots, labels, near_repeats, nearest, quality, rates,
-                                records, series, shifts, spatial, unusual_days, zones)
+from quartier.operators import (changes, counts, filters, hotspots, labels, map_tiles, near_repeats, nearest, quality,
+                                rates, records, series, shifts, spatial, unusual_days, zones)
 
 CASES = {
     "category_counts": (jobs.category_counts, counts.CATEGORY_COUNTS_SQL),
@@ -59,6 +59,7 @@ CASES = {
     "zone_risk_map": (jobs.zone_risk_map, rates.ZONE_RISK_SQL),
     "completed_zone_map": (jobs.completed_zone_map, rates.COMPLETED_ZONES_SQL),
     "nearest_zone_join": (jobs.nearest_zone_join, nearest.NEAREST_ZONE_SQL),
+    "map_tile_pyramid": (jobs.map_tile_pyramid, map_tiles.MAP_TILES_SQL),
     "record_months": (jobs.record_months, records.RECORD_MONTHS_SQL),
     "stream_unusual_days": (jobs.stream_unusual_days, unusual_days.UNUSUAL_DAYS_SQL),
     "period_end_labels": (jobs.period_end_labels, dates.PERIOD_END_LABELS_SQL),
