@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from pathlib import Path
 
 from helpers import assert_same_rows, rows_of
 from quartier import jobs
 from quartier.operators import hotspots, near_repeats, rates
 from quartier.schema import INCIDENTS, ZONES
+from quartier.session import shared_dir
 from quartier.sources import feed
 
 
@@ -79,3 +81,14 @@ def test_revisions_add_up_to_the_parsed_rows(spark, small_dir):
         last[r.category, r.month_end] = r.total
     assert sum(last.values()) == parsed.count() and len({r.landed_at for r in rows}) > 1
     assert feed.monthly_revisions(parsed.limit(0)).count() == 0
+
+
+def test_near_repeats_keep_no_copy_of_the_rows(spark):
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    incidents = spark.range(20_000).selectExpr(
+        "id AS row_id", "'a' AS category", "date_add(DATE'2020-01-01', CAST(id % 900 AS int)) AS event_date", "NULL AS shift",
+        "NULL AS district", "-73.5 + rand(1) / 5 AS lon", "45.5 + rand(2) / 5 AS lat")
+    before = stored()
+    assert near_repeats.near_repeats(incidents).count() == 20_000
+    assert stored() - before < 20_000
