@@ -4,7 +4,8 @@ Every point would have to be measured against every zone. Instead the square
 tiles that hold such points are narrowed down from very large ones to small
 ones: a tile takes over the zones its parent could not rule out, and drops
 those that are farther from all of its points than another zone is from any.
-The few zones left for a small tile are then measured exactly.
+Of the few zones left for a small tile, only the edges that can be nearest to
+one of its points are kept, and each point is measured against those.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ METRES_PER_DEGREE = 111_195.0
 # Zones at most this much farther than the nearest tie with it, in metres.
 TIE_METRES = 0.001
 # Small tiles per side of a tile, as powers of two, from the largest tiles down.
-LEVELS = (12, 9, 6, 3, 0)
+LEVELS = (14, 10, 7, 3, 0)
+# Small tiles per side of those that locate points in zones: smaller ones leave fewer edges to measure.
+FINER = 4
 # Slack of the bounds, in degrees: well above rounding errors and ties.
 SLACK = 1e-6
 
@@ -58,14 +61,37 @@ def _candidates(tiles: DataFrame, zones: DataFrame, tile_size: float) -> DataFra
     return found.select(F.col("px").alias("_tx"), F.col("py").alias("_ty"), "zone_id")
 
 
-def _metres(edge: Column, lon: Column, lat: Column) -> Column:
-    # From the point to the nearest place on the edge, in a plane around the point.
-    wide = F.cos(F.radians(lat))
+def _degrees(edge: Column, lon: Column, lat: Column, wide: Column) -> Column:
+    # From the point to the nearest place on the edge, where a degree of longitude is ``wide`` degrees of latitude.
     x, y = (edge["x1"] - lon) * wide, edge["y1"] - lat
     dx, dy = (edge["x2"] - edge["x1"]) * wide, edge["y2"] - edge["y1"]
     length = dx * dx + dy * dy
     t = F.when(length > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), -(x * dx + y * dy) / length))).otherwise(0.0)
-    return F.hypot(x + t * dx, y + t * dy) * METRES_PER_DEGREE
+    return F.hypot(x + t * dx, y + t * dy)
+
+
+def _metres(edge: Column, lon: Column, lat: Column) -> Column:
+    # In a plane around the point.
+    return _degrees(edge, lon, lat, F.cos(F.radians(lat))) * METRES_PER_DEGREE
+
+
+def edge_index(near: DataFrame, shapes: DataFrame, tile_size: float) -> DataFrame:
+    """``_tx, _ty, _zones``: per tile the zones, with the edges that can be nearest to one of its points."""
+    lon, lat = (F.col("_tx") + 0.5) * tile_size, (F.col("_ty") + 0.5) * tile_size
+    # A degree of longitude is shortest at the tile's northern side.
+    north, south = (F.greatest(F.cos(F.radians(F.least(y, F.lit(90.0)))), F.lit(0.0))
+                    for y in ((F.col("_ty") + 1) * tile_size, F.col("_ty") * tile_size))
+    # No point of the tile is farther from its centre.
+    half = F.hypot(south, F.lit(1.0)) * tile_size / 2
+    edges = (near.join(shapes.select("zone_id", "edges"), "zone_id").select("_tx", "_ty", "zone_id", F.explode("edges").alias("edge"))
+             .withColumn("least", _degrees(F.col("edge"), lon, lat, north) - half)
+             .withColumn("most", _degrees(F.col("edge"), lon, lat, south) + half))
+    bounds = edges.groupBy("_tx", "_ty", "zone_id").agg(
+        F.min("most").alias("most"), F.collect_list(F.struct("edge", "least")).alias("edges"))
+    tiles = bounds.groupBy("_tx", "_ty").agg(F.min("most").alias("_most"), F.collect_list(F.struct("zone_id", "edges")).alias("_zones"))
+    kept = F.transform("_zones", lambda z: F.struct(z["zone_id"].alias("zone_id"), F.transform(
+        F.filter(z["edges"], lambda e: e["least"] <= F.col("_most") + SLACK), lambda e: e["edge"]).alias("edges")))
+    return tiles.select("_tx", "_ty", F.filter(kept, lambda z: F.size(z["edges"]) > 0).alias("_zones"))
 
 
 def nearest_zones(points: DataFrame, zones: DataFrame, tile_size: float = DEFAULT_TILE_SIZE) -> DataFrame:
@@ -78,6 +104,7 @@ def nearest_zones(points: DataFrame, zones: DataFrame, tile_size: float = DEFAUL
     """
     shapes = (zones.filter(valid_rings("rings"))
               .select("zone_id", outer_bounds("rings").alias("b"), ring_edges("rings").alias("edges")))
+    tile_size = tile_size / FINER
     lon, lat = F.col("lon"), F.col("lat")
     finite = (F.abs("lon") != float("inf")) & (F.abs("lat") != float("inf"))
     usual = finite & _in_degrees(lon, lat)
@@ -86,10 +113,8 @@ def nearest_zones(points: DataFrame, zones: DataFrame, tile_size: float = DEFAUL
              .withColumn("_ty", F.when(usual, F.floor(lat / tile_size))))
     tiles = keyed.filter(usual).select("_tx", "_ty").distinct()
     near = _candidates(tiles, shapes.select("zone_id", "b.*"), tile_size)
-    shape = F.struct("zone_id", "edges")
-    index = (near.join(shapes.select("zone_id", "edges"), "zone_id")
-             .groupBy("_tx", "_ty").agg(F.collect_list(shape).alias("_zones")))
-    everywhere = shapes.agg(F.collect_list(shape).alias("_zones"))
+    index = materialize(edge_index(near, shapes, tile_size))
+    everywhere = shapes.agg(F.collect_list(F.struct("zone_id", "edges")).alias("_zones"))
     located = (keyed.filter(usual).join(broadcast_if_small(index), ["_tx", "_ty"], "left")
                .unionByName(keyed.filter(finite & ~usual).crossJoin(everywhere))
                .unionByName(keyed.filter(~finite), allowMissingColumns=True))

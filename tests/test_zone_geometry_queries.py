@@ -8,7 +8,8 @@ import math
 import pytest
 
 from quartier import jobs
-from quartier.operators.nearest import METRES_PER_DEGREE, nearest_zones
+from quartier.functions.geometry import ring_edges
+from quartier.operators.nearest import METRES_PER_DEGREE, edge_index, nearest_zones
 from quartier.operators.overlaps import shared_ground, zone_overlaps
 from quartier.schema import INCIDENTS, ZONES
 from quartier.sources.geojson import read_geojson_zones
@@ -55,6 +56,23 @@ def test_nearest_zone_at_any_distance(spark):
     assert [tuple(r)[1:] for r in nearest_zones(table.limit(1), _zones(spark, []) ).collect()] == [(None, None)]
 
 
+def test_points_meet_only_the_edges_that_can_be_nearest(spark):
+    turn = [2 * math.pi * k / 720 for k in range(720)]
+    rings = [(i, [[[x + 0.05 * math.cos(a), 45.5 + 0.05 * math.sin(a)] for a in turn + turn[:1]]]) for i, x in enumerate((-74.0, -73.88))]
+    points = [(-74.06 + 0.013 * i, 45.43 + 0.011 * j) for i in range(20) for j in range(14)]
+    zones = _zones(spark, rings)
+    found = nearest_zones(spark.createDataFrame([(i, *p) for i, p in enumerate(points)], "row_id long, lon double, lat double"), zones)
+    for r in found.collect():
+        reach = _brute(*points[r.row_id], rings)
+        assert r.zone_id == min(z for z, m in reach.items() if m <= min(reach.values()) + 0.001)
+        assert r.metres == pytest.approx(reach[r.zone_id], rel=1e-9, abs=1e-3)
+    # A tile a little west of the first zone.
+    near = spark.createDataFrame([(-59250, 36400, i) for i in (0, 1)], "_tx long, _ty long, zone_id long")
+    shapes = zones.select("zone_id", ring_edges("rings").alias("edges"))
+    (tile,) = edge_index(near, shapes, 0.00125).collect()
+    assert [z.zone_id for z in tile._zones] == [0] and 0 < len(tile._zones[0].edges) < 100
+
+
 def test_shared_ground_of_zones(spark):
     rings = [(0, [_box(-74, 45.5, -73, 46.5)]),
              (1, [_box(-73.5, 45.5, -72.5, 46.5, way=-1)]),              # half of 0, drawn the other way round
