@@ -54,20 +54,25 @@ def size_classes(percent: int, largest: int) -> list[tuple[int, int, int]]:
     while least <= largest:
         after = max(least + 3, least * 7 // 5, least * 100 // percent + 2)
         apart = 2 * (100 - percent) * (after - 1) // (100 + percent)
-        spare = 2 + apart // 8 if apart else 1
+        spare = 2 + apart // 4 if apart else 1
         out.append((least, apart + spare, spare))
         least = after
     return out
 
 
-def segment_keys(items: np.ndarray, percent: int, classes: list[tuple[int, int, int]]) -> np.ndarray:
-    """Keys of a set's segments; linked sets that are not equal have one in common."""
+def class_keys(items: np.ndarray, percent: int, classes: list[tuple[int, int, int]]) -> list[tuple[int, np.ndarray]]:
+    """Keys of a set's segments in one or two size classes, each with a number.
+
+    Linked sets that are not equal have, in one class, at least as many keys
+    in common as the larger of their numbers, and at least one.
+    """
     own = next(k for k in range(len(classes) - 1, -1, -1) if classes[k][0] <= len(items))
-    keys = []
+    found = []
     for k in (own, own + 1):
         if k > own and (k == len(classes) or 100 * len(items) < percent * classes[k][0]):
             break
         _, segments, spare = classes[k]
+        keys = []
         if segments == 1:
             continue
         segment = (items % np.uint64(segments)).astype(np.int32)
@@ -81,7 +86,14 @@ def segment_keys(items: np.ndarray, percent: int, classes: list[tuple[int, int,
         if segments - len(used) >= spare:
             empty = np.setdiff1d(np.arange(segments), used)
             keys.append(np.array([hash((k, *c)) % (1 << 63) for c in combinations(empty.tolist(), spare)], np.uint64))
-    return np.concatenate(keys) if keys else np.empty(0, np.uint64)
+        # As many segments as the spare ones are equal, but those may include every empty one.
+        found.append((max(1, spare - segments + len(used)), np.concatenate(keys)))
+    return found
+
+
+def segment_keys(items: np.ndarray, percent: int, classes: list[tuple[int, int, int]]) -> np.ndarray:
+    """Keys of a set's segments in all its size classes; linked sets that are not equal have one in common."""
+    return np.concatenate([np.empty(0, np.uint64), *(keys for _, keys in class_keys(items, percent, classes))])
 
 
 def _set_rows(size: int, percent: int):
@@ -89,21 +101,46 @@ def _set_rows(size: int, percent: int):
         classes = size_classes(percent, 1000)
         for batch in batches:
             for row, data, offsets in text_chunks(batch.column("text")):
-                n, a, b, keys = [], [], [], []
+                n, a, b, keys = [], [], [], ([], [], [], [])
                 for items in shingle_sets(data, offsets, size):
                     if classes[-1][0] <= 2 * len(items):
                         classes = size_classes(percent, 4 * len(items))
                     n.append(len(items))
                     a.append(int(items.sum(dtype=np.uint64).view(np.int64)))
                     b.append(int(mixed(items ^ SEEDS[-1]).sum(dtype=np.uint64).view(np.int64)))
-                    keys.append(segment_keys(items, percent, classes).view(np.int64) if len(items) else None)
+                    found = class_keys(items, percent, classes) if len(items) else []
+                    for k in (0, 1):
+                        need, own = found[k] if k < len(found) else (None, None)
+                        keys[2 * k].append(need)
+                        keys[2 * k + 1].append(None if own is None else own.view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, len(n)), pa.array(n, pa.int64()), pa.array(a, pa.int64()),
-                     pa.array(b, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "keys"])
+                     pa.array(b, pa.int64()), *[pa.array(v, t) for v, t in zip(keys, 2 * (pa.int32(), pa.list_(pa.int64())), strict=True)]],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "need", "keys", "need_2", "keys_2"])
     return rows
 
 
+def _meetings(keys: DataFrame) -> DataFrame:
+    """``pivot, node``: pivots at which any two linked sets meet, from their ``node, need, key``.
+
+    Linked sets share at least ``need`` keys. In any order of all keys, the last
+    one that they share therefore comes after ``need - 1`` others in both sets,
+    and as many keys of every set can be left out. Those go first whose pivots
+    have the least in common with their sets: they are mostly equal by chance.
+    """
+    by_key = Window.partitionBy("key")
+    ordered = F.struct(F.xxhash64("node"), "node")
+    met = stored(keys.withColumn("pivot", F.min(ordered).over(by_key)["node"]).withColumn("other", F.max(ordered).over(by_key)["node"])
+                 .filter("pivot != other").groupBy("node", "need", "pivot").agg(F.count("*").alias("n")), "jaccard-meetings")
+    weights = met.filter("node != pivot").groupBy("pivot").agg(F.max("n").alias("weight"))
+    place = Window.partitionBy("node", "need").orderBy("weight", F.xxhash64("pivot"), "pivot")
+    kept = (met.join(weights, "pivot").withColumn("before", F.sum("n").over(place.rowsBetween(Window.unboundedPreceding, 0)))
+            .filter("before >= need").select("pivot", "node").distinct())
+    # A pivot that a single set is left at joins nothing.
+    return (kept.withColumn("sets", F.count("*").over(Window.partitionBy("pivot")))
+            .filter("sets > 1 AND node != pivot").select("pivot", "node"))
+
+
 def _distances(size: int, percent: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,13 +257,15 @@ def jaccard_groups(docs: DataFrame, threshold: float = 0.85, size: int = 4) -> D
     percent, reach = round(100 * threshold), 1 - threshold
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     rows = stored(docs.mapInArrow(_set_rows(size, percent),
-                                  "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"), "jaccard-sets")
+                                  "doc_id long, n_shingles long, set_a long, set_b long, need int, keys array<long>, "
+                                  "need_2 int, keys_2 array<long>"), "jaccard-sets")
     # One node for all documents with the same set: its smallest id.
     sets = stored(rows.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b")
                   .agg(F.min("doc_id").alias("node")), "jaccard-nodes")
-    keys = with_ids(rows.select("doc_id", "keys"), sets.select("node")).select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
-    first = F.min(F.struct(F.xxhash64("node"), "node")).over(Window.partitionBy("key"))["node"]
-    pairs = stored(keys.withColumn("pivot", first).filter("node != pivot").select("pivot", "node").distinct(), "jaccard-pairs")
+    keys = (with_ids(rows.select("doc_id", "need", "keys", "need_2", "keys_2"), sets.select("node"))
+            .selectExpr("doc_id AS node", "inline(array(struct(need, keys), struct(need_2 AS need, keys_2 AS keys)))")
+            .select("node", "need", F.explode("keys").alias("key")))
+    pairs = stored(_meetings(keys), "jaccard-pairs")
 
     found = _compare(pairs, docs, size, percent)
     links = found.filter("linked").select("pivot", "node")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from quartier.llm import jaccard_join
-from quartier.llm.jaccard_join import joined, segment_keys, size_classes
+from quartier.llm.jaccard_join import class_keys, joined, segment_keys, size_classes
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 COLUMNS = "doc_id long, text string, node long, component long, keys string"
@@ -89,6 +89,25 @@ def test_linked_sets_share_a_segment():
             assert len(np.intersect1d(segment_keys(np.unique(a), 85, classes), segment_keys(np.unique(b), 85, classes)))
 
 
+def test_linked_sets_share_as_many_keys_as_they_need():
+    rng = np.random.default_rng(2)
+    classes = size_classes(85, 10_000)
+    for _ in range(1000):
+        n = int(rng.integers(7, 600))
+        a = rng.integers(0, 1 << 63, n, np.uint64)
+        gone = int(rng.integers(1, n * 15 // 100 + 1))
+        b = np.append(a[gone:], rng.integers(0, 1 << 63, max(0, (100 * (n - gone) - 85 * n) // 85), np.uint64))
+        x, y = (class_keys(np.unique(v), 85, classes) for v in (a, b))
+        assert any(len(np.intersect1d(p, q)) >= max(k, m) for k, p in x for m, q in y)
+
+
+def test_sets_with_too_few_common_keys_do_not_meet(spark):
+    # 1 and 2 share three keys; 3 shares one with another set, but needs two.
+    keys = {1: [10, 11, 12, 20], 2: [10, 11, 12, 21], 3: [20, 30, 31], 4: [40, 41, 42]}
+    rows = spark.createDataFrame([(i, 2, k) for i, own in keys.items() for k in own], "node long, need int, key long")
+    assert {frozenset(r) for r in jaccard_join._meetings(rows).collect()} == {frozenset((1, 2))}
+
+
 def test_links_join_groups_once():
     sets = [np.array(s, np.uint64) for s in ([1, 2, 3], [1, 2, 3], [1, 2, 3], [7, 8])]
     assert joined(sets, np.array([10, 11, 12, 13]), np.array([10, 11, 10, 13]), 85) == [(10, 11)]
